@@ -77,12 +77,18 @@ def stem_expr(header: Column, config: StudyConfig = DEFAULT) -> Column:
 
 def stem_matches_expr(stem: Column, code: Column, config: StudyConfig = DEFAULT) -> Column:
     """Column form of stem_matches."""
-    cond = F.instr(code, stem) > 0
+    cond = code.contains(stem)
     for alias_stem, contains, starts in config.stem_aliases:
         extra = F.lit(False)
         for x in contains:
-            extra = extra | (F.instr(code, F.lit(x)) > 0)
+            extra = extra | code.contains(x)
         for x in starts:
             extra = extra | code.startswith(x)
         cond = cond | ((stem == F.lit(alias_stem)) & extra)
     return cond
+
+
+def name_key_expr(header: Column) -> Column:
+    """Column form of config.name_key: upper case, white space and underscores as one space."""
+    trimmed = F.regexp_replace(header, r"(?U)^\s+|\s+$", "")
+    return F.upper(F.regexp_replace(trimmed, r"(?U)[\s_]+", " "))

@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 
 from qcgate.config import DEFAULT, StudyConfig
 
+# Every character that counts as white space when stripping text (Unicode white
+# space plus the ASCII information separators), listed so no regex is needed.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+    "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A decimal number with optional sign, fraction and exponent, as a whole cell.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs, no-break spaces too)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space (tabs, no-break spaces too), without a regex."""
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+WHITESPACE_RUN = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]+"
 
 
 def collapse_ws(c: Column) -> Column:
-    """Replace every run of Unicode white space by one space."""
-    return F.regexp_replace(c, r"(?U)\s+", " ")
+    """Replace every run of white space (the characters strip_ws removes) by one space."""
+    return F.regexp_replace(c, WHITESPACE_RUN, " ")
 
 
 def title_case(c: Column) -> Column:

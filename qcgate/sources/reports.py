@@ -11,12 +11,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Reports, stream progress and lineage cuts go under it, so they survive the
-    loss of any executor.
+    loss of any executor. Without that setting the session's warehouse folder
+    is used.
     """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir") + "/qcgate"
     return d.rstrip("/")
 
 

@@ -18,8 +18,18 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a results folder; Parquet scans prune columns and push filters down."""
-    return spark.read.parquet(table_path(data_dir, table))
+    """One table of a results folder; Parquet scans prune columns and push filters down.
+
+    A table stored in fewer splits than the cluster has cores (one small file
+    with one row group, say) is spread round-robin so every core shares the
+    per-row cleaning; large tables already arrive in many splits and are left
+    as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, table))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def load_results(

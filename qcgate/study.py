@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from qcgate.config import DEFAULT, StudyConfig, name_key
 from qcgate.functions import headers as H
-from qcgate.functions.text import no_nan, normalize_flag, normalize_visit, parse_number
+from qcgate.functions.text import no_nan, normalize_flag, normalize_visit, parse_number, strip_ws
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -126,41 +126,104 @@ class Study:
         return self._find(self.config.visit, self.named.columns)
 
     @cached_property
-    def _profile(self) -> list[ColumnInfo]:
-        """One global aggregate: non-null counts, flag tests and number counts per column."""
+    def _scan_profile(self) -> tuple[list[ColumnInfo], dict, list]:
+        """Column facts, label counts and first-seen visits, all from one scan.
+
+        Every cell is stacked as (column index, text, present) with small
+        literals for its column's roles, then normalised once on the stacked
+        column, so each expression stays small and inside generated code. A
+        first aggregate keyed by (column, label-or-visit value) combines
+        map-side; a second one keyed by column leaves one row per column.
+        Only these per-column facts reach the driver.
+        """
+        cfg = self.config
         visit = self._raw_visit_name()
-        exprs, slots = [], []
-        for f in self._data_fields(self.named):
+        fields = self._data_fields(self.named)
+        if not fields:
+            return [], {}, []
+        items = []
+        for i, f in enumerate(fields):
             c = qcol(f.name)
+            text = isinstance(f.dataType, T.StringType)
             is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
-            slot = {"field": f, "nn": len(exprs)}
-            exprs.append(F.count(no_nan(c) if is_float else c))
-            if isinstance(f.dataType, T.StringType) and f.name != visit:
-                norm = normalize_flag(c, self.config)
-                slot["flag"] = len(exprs)
-                exprs.append(F.count(norm))
-                exprs.append(F.count_if(norm.isNotNull() & ~norm.isin("pass", "fail")))
-            if self._is_measure_name(f.name):
-                slot["num"] = len(exprs)
-                exprs.append(F.count(self._value_expr(f)))
-            slots.append(slot)
-        row = self.named.agg(*[e.alias(f"p{i}") for i, e in enumerate(exprs)]).first()
-        infos = []
-        for s in slots:
-            f = s["field"]
+            measure = self._is_measure_name(f.name)
+            label = H.has_prefix(f.name, cfg.label_prefix)
+            items.append(
+                F.struct(
+                    F.lit(i).alias("i"),
+                    (c if text else c.cast("string") if (label or f.name == visit) else F.lit(None).cast("string")).alias("s"),
+                    (no_nan(c) if is_float else c).isNotNull().alias("p"),
+                    (self._value_expr(f).isNotNull() if measure and not text else F.lit(False)).alias("num"),
+                    F.lit(text and f.name != visit).alias("flaggable"),
+                    F.lit(text and measure).alias("text_measure"),
+                    F.lit(text).alias("text"),
+                    F.lit(label).alias("label"),
+                    F.lit(f.name == visit).alias("visit"),
+                )
+            )
+        stacked = self.named.select(qcol(self.order).alias("_o"), F.inline(F.array(*items)))
+        norm = F.when(F.col("flaggable"), normalize_flag(F.col("s"), cfg))
+        stacked = stacked.select(
+            "i", "p", "_o", "label", "visit", "text", "s", norm.alias("n"),
+            (F.col("num") | (F.col("text_measure") & parse_number(norm).isNotNull())).alias("v"),
+        )
+        key = (
+            F.when(F.col("visit"), normalize_visit(F.col("s"), cfg))
+            .when(F.col("label") & F.col("text"), F.col("n"))
+            .when(F.col("label"), strip_ws(F.col("s")))
+        )
+        n = F.col("n")
+        per_value = stacked.groupBy("i", key.alias("k")).agg(
+            F.count_if("p").alias("nn"),
+            F.count(n).alias("flag"),
+            F.count_if(n.isNotNull() & ~n.isin("pass", "fail")).alias("other"),
+            F.count_if("v").alias("num"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("_o").alias("first"),
+        )
+        labelled = F.col("k").isNotNull() & (F.col("k") != "")
+        per_column = per_value.groupBy("i").agg(
+            F.sum("nn").alias("nn"),
+            F.sum("flag").alias("flag"),
+            F.sum("other").alias("other"),
+            F.sum("num").alias("num"),
+            F.min_by(F.when(labelled, F.col("k")), F.when(labelled, F.struct((-F.col("rows")).alias("neg"), F.col("k").alias("v")))).alias("top"),
+            F.max(F.when(labelled, F.col("rows"))).alias("top_freq"),
+            F.collect_list(F.when(F.col("i") == F.lit(self._visit_index(fields, visit)), F.struct("k", "first"))).alias("visits"),
+        )
+        rows = {r["i"]: r for r in per_column.collect()}
+        infos, labels, visits = [], {}, []
+        for i, f in enumerate(fields):
+            r = rows.get(i)
             infos.append(
                 ColumnInfo(
                     name=f.name,
                     position=-1,
                     dtype=f.dataType,
-                    non_null=row[s["nn"]],
-                    flag_values=row[s["flag"]] if "flag" in s else 0,
-                    other_values=row[s["flag"] + 1] if "flag" in s else 0,
-                    numbers=row[s["num"]] if "num" in s else 0,
+                    non_null=r["nn"] if r else 0,
+                    flag_values=r["flag"] if r else 0,
+                    other_values=r["other"] if r else 0,
+                    numbers=r["num"] if r else 0,
                 )
             )
-        kept = [i for i in infos if i.non_null > 0]
-        return [ColumnInfo(**{**i.__dict__, "position": p}) for p, i in enumerate(kept)]
+            if r and H.has_prefix(f.name, cfg.label_prefix) and r["top"] is not None:
+                labels[f.name] = (r["top"], int(r["top_freq"]))
+            if r and f.name == visit:
+                visits = [(x["k"], x["first"]) for x in r["visits"]]
+        kept = [x for x in infos if x.non_null > 0]
+        kept = [ColumnInfo(**{**x.__dict__, "position": p}) for p, x in enumerate(kept)]
+        return kept, labels, visits
+
+    @staticmethod
+    def _visit_index(fields, visit) -> int:
+        for i, f in enumerate(fields):
+            if f.name == visit:
+                return i
+        return -1
+
+    @property
+    def _profile(self) -> list[ColumnInfo]:
+        return self._scan_profile[0]
 
     def _value_expr(self, f: T.StructField) -> Column:
         """A measure column as a double: text is normalised, then parsed."""
@@ -241,11 +304,14 @@ class Study:
     # ------------------------------------------------------------ catalogue
     @cached_property
     def labels(self) -> dict[str, tuple[str, str, int]]:
-        """code -> (label, source column, frequency); one small Spark job."""
-        from qcgate.operators.catalog import measure_labels
-
-        rows = measure_labels(self).collect()
-        return {r["code"]: (r["label"], r["source_column"], r["freq"]) for r in rows}
+        """code -> (label, source column, frequency): most frequent label value; the later column wins."""
+        out: dict[str, tuple[str, str, int]] = {}
+        found = self._scan_profile[1]
+        for c in self.label_columns:
+            if c in found:
+                label, freq = found[c]
+                out[H.measure_code(c, self.config)] = (label, c, freq)
+        return out
 
     def label_of(self, measure: str) -> str:
         """Display name of a measure: its label, else the raw header."""
@@ -294,15 +360,10 @@ class Study:
     # ---------------------------------------------------------------- visits
     @cached_property
     def present_visits(self) -> list[str]:
-        """Distinct normalised visits in first-seen order; one small Spark job."""
-        v = self.require_visit()
-        rows = (
-            self.named.select(normalize_visit(qcol(v), self.config).alias("v"), qcol(self.order).alias("o"))
-            .groupBy("v")
-            .agg(F.min("o").alias("o"))
-            .collect()
-        )
-        return [r["v"] for r in sorted(rows, key=lambda r: (r["o"] is None, r["o"], r["v"]))]
+        """Distinct normalised visits in first-seen order (found by the profiling scan)."""
+        self.require_visit()
+        found = self._scan_profile[2]
+        return [v for v, _ in sorted(found, key=lambda x: (x[1] is None, x[1], x[0]))]
 
     @property
     def visit_order(self) -> list[str]:
