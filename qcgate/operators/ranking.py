@@ -20,12 +20,19 @@ the number of slices plus the number of groups.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Worker code in this module ships with each task, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _slices(df: DataFrame, partitions: int | None) -> int:
     if partitions:

@@ -28,8 +28,8 @@ def _rate_rows(study: Study, gated: bool) -> list[str]:
     return [gate] + [f for f in study.flags if f != gate]
 
 
-def _counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool) -> DataFrame:
-    """Stacked (qc_column, position, visit, passes, total) over the normalised table."""
+def wide_counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool) -> DataFrame:
+    """One aggregate keyed by visit: passes p<i> and totals t<i> of every rated flag."""
     v = study.require_visit()
     nf = study.normalized
     if visits is not None:
@@ -41,7 +41,11 @@ def _counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool
         scope = F.lit(True) if (not gated or f == study.gate_name) else gate_pass
         aggs.append(F.count_if(scope & (c == "pass")).alias(f"p{i}"))
         aggs.append(F.count_if(scope & c.isin("pass", "fail")).alias(f"t{i}"))
-    wide = nf.groupBy(qcol(v).alias("visit")).agg(*aggs)
+    return nf.groupBy(qcol(v).alias("visit")).agg(*aggs)
+
+
+def stack_counts(wide: DataFrame, rows: list[str]) -> DataFrame:
+    """The per-visit counts as (visit, qc_column, row_rank, passes, total) rows."""
     stacked = F.inline(
         F.array(
             *[
@@ -58,6 +62,11 @@ def _counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool
     return wide.select("visit", stacked)
 
 
+def _counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool) -> DataFrame:
+    """Stacked (visit, qc_column, row_rank, passes, total) over the normalised table."""
+    return stack_counts(wide_counts(study, rows, visits, gated), rows)
+
+
 def _complete(study: Study, counts: DataFrame, rows: list[str], visits: list[str]) -> DataFrame:
     spark = study.source.sparkSession
     grid = spark.createDataFrame(

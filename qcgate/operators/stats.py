@@ -50,13 +50,10 @@ def group_stats(long_pass: DataFrame, visit: str, keys: list[str] = ()) -> DataF
     )
 
 
-def endpoint_stats(study: Study) -> DataFrame:
-    """Per bound measure and every visit of the visit order (complete grid), unrounded."""
+def endpoint_grid(study: Study) -> DataFrame:
+    """Every bound measure at every visit of the visit order, with ranks and labels."""
     v = study.visit_name
-    long_pass = gated_long(study)
-    stats = group_stats(long_pass, v)
-    spark = study.source.sparkSession
-    grid = spark.createDataFrame(
+    return study.source.sparkSession.createDataFrame(
         [
             (b["column_name"], b["position"], visit, rank, study.label_of(b["column_name"]))
             for b in study.bound
@@ -64,13 +61,23 @@ def endpoint_stats(study: Study) -> DataFrame:
         ],
         f"measure_column string, position int, `{v}` string, visit_rank int, label string",
     )
-    out = grid.join(stats, ["measure_column", v], "left")
+
+
+def complete_grid(grid: DataFrame, group: DataFrame, visit: str) -> DataFrame:
+    """Group statistics on the full grid: empty groups get N = 0 and null statistics."""
+    out = grid.join(group, ["measure_column", visit], "left")
     return out.select(
-        "measure_column", v, "visit_rank", "label", "mean", "sd", "min", "max",
+        "measure_column", visit, "visit_rank", "label", "mean", "sd", "min", "max",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 
 
+def endpoint_stats(study: Study) -> DataFrame:
+    """Per bound measure and every visit of the visit order (complete grid), unrounded."""
+    v = study.visit_name
+    return complete_grid(endpoint_grid(study), group_stats(gated_long(study), v), v)
+
+
 def endpoint_report(study: Study) -> DataFrame:
     """Labelled endpoint statistics rounded to three decimals (half to even)."""
     v = study.visit_name
@@ -131,8 +138,12 @@ def _outside(value: Column) -> Column:
 
 def outlier_summary(study: Study, k: float | None = None) -> DataFrame:
     """Per gated group: rounded mean, SD and limits, N, and values strictly outside the limits."""
+    return outlier_summary_of(study, gated_long(study), k)
+
+
+def outlier_summary_of(study: Study, long_pass: DataFrame, k: float | None = None) -> DataFrame:
+    """Outlier summary of given gated rows (measure_column, visit, value)."""
     v = study.visit_name
-    long_pass = gated_long(study)
     limits = sigma_limits(study, k, long_pass)
     counts = (
         long_pass.join(_limits_for_join(study, limits).select("measure_column", v, "lower", "upper"),

@@ -77,6 +77,22 @@ class Study:
         kept = [c for c in df.columns if c == order or not H.is_unnamed(c, config)]
         self.named = df.select(*[qcol(c) for c in kept])
 
+    def on(self, df: DataFrame) -> "Study":
+        """The same roles over other rows of the same layout, such as a stream of new rows.
+
+        The profile is not recomputed: roles, labels and visit order stay those
+        found over this table.
+        """
+        for name in ("_scan_profile", "visit_name", "subject_name", "gate_name", "bindings", "labels"):
+            getattr(self, name)
+        if self.visit_name is not None:
+            self.present_visits
+        other = object.__new__(Study)
+        other.__dict__ = {k: v for k, v in self.__dict__.items() if k not in ("cleaned", "normalized")}
+        other.source = df
+        other.named = df.select(*[qcol(c) for c in self.named.columns])
+        return other
+
     # ----------------------------------------------------------------- names
     def _find(self, wanted: str, columns) -> str | None:
         key = name_key(wanted)
