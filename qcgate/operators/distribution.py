@@ -29,7 +29,7 @@ def _selected(study: Study, visits: list[str] | None) -> tuple[DataFrame, list[s
 def _positions(groups: DataFrame, study: Study, visits: list[str]) -> DataFrame:
     """1-based place of each non-empty visit among its measure's boxes (one row per group)."""
     v = study.visit_name
-    rank = _map([(x, i) for i, x in enumerate(visits, start=1)])
+    rank = _map([(x, i) for i, x in enumerate(visits, start=1)], "int")
     w = Window.partitionBy("measure_column").orderBy(rank[F.col(v)])
     return groups.withColumn("position", F.row_number().over(w).cast("int"))
 

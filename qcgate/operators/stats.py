@@ -19,10 +19,10 @@ from qcgate.study import Study
 INF = float("inf")
 
 
-def _map(pairs) -> Column:
+def _map(pairs, value_type: str = "string") -> Column:
     """Small driver-side lookup (per measure or per visit) as a map literal."""
     flat = [x for k, v in pairs for x in (F.lit(k), F.lit(v))]
-    return F.create_map(*flat) if flat else F.create_map()
+    return F.create_map(*flat) if flat else F.lit(None).cast(f"map<string,{value_type}>")
 
 
 def _labels(study: Study) -> Column:
@@ -30,7 +30,7 @@ def _labels(study: Study) -> Column:
 
 
 def _visit_ranks(study: Study) -> Column:
-    return _map([(v, i) for i, v in enumerate(study.visit_order, start=1)])
+    return _map([(v, i) for i, v in enumerate(study.visit_order, start=1)], "int")
 
 
 def gated_long(study: Study) -> DataFrame:
@@ -99,7 +99,7 @@ def endpoint_wide(study: Study, report: DataFrame | None = None) -> DataFrame:
     v = study.visit_name
     report = endpoint_report(study) if report is None else report
     visits = study.visit_order
-    positions = _map([(b["column_name"], b["position"]) for b in study.bound])
+    positions = _map([(b["column_name"], b["position"]) for b in study.bound], "int")
     wide = (
         report.groupBy("measure_column", "Measure")
         .pivot(v, visits)
