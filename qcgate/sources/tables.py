@@ -32,6 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return df
 
 
+# Column facts of tables already profiled in this process, keyed by the exact
+# files read and the settings that shape the profile. Only per-column metadata
+# is kept (a few numbers and labels per column), never rows.
+_PROFILES: dict[tuple, tuple] = {}
+
+
+def _profile_key(df: DataFrame, config: StudyConfig, order: str | None) -> tuple:
+    return (tuple(sorted(df.inputFiles())), tuple(df.schema.fieldNames()), config, order)
+
+
 def load_results(
     spark: SparkSession,
     data_dir: str,
@@ -42,9 +52,16 @@ def load_results(
     """A results table as a Study: filler and all-null columns dropped, roles profiled.
 
     ``order`` is the column giving input order; None takes file order at the scan
-    (for exports without a record number).
+    (for exports without a record number). The profiling scan runs once per
+    table and process: later analyses of the same files reuse its facts.
     """
     df = read_table(spark, data_dir, table)
     if order is not None and order not in df.columns:
         order = None
-    return Study(df, config=config, order=order)
+    study = Study(df, config=config, order=order)
+    key = _profile_key(df, config, order)
+    if key in _PROFILES:
+        study.adopt_profile(_PROFILES[key])
+    else:
+        _PROFILES[key] = study.profile_facts()
+    return study
