@@ -16,6 +16,14 @@ NUMERIC_SUMMARY = (
 )
 QUARTILES = ([0.25, 0.5, 0.75], ["q25", "q50", "q75"])
 
+# Reference statements (DuckDB, over a view named mri_results) for the explore
+# row filter on visit = 'Screening'.
+COUNT_MATCHES_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM mri_results WHERE visit = 'Screening'"
+DISTINCT_VALUES_SQL = """
+SELECT visit, CAST(row_number() OVER (ORDER BY min(recordid), visit) AS INTEGER) AS first_seen
+FROM mri_results WHERE visit IS NOT NULL GROUP BY visit
+"""
+
 
 def _data_columns(study: Study, types) -> list[tuple[str, int]]:
     info = study.info

@@ -11,11 +11,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qcgate.functions.sql_text import norm_flag, norm_visit, pct
 from qcgate.functions.text import round_half_even
 from qcgate.study import Study, qcol
 
 RATE_COLUMNS = ["qc_column", "passes", "total", "pct"]
 
+# Reference statements (DuckDB, over a view named mri_results) of the pass rates
+# of its flags - consent and the six QC columns, listed by hand - at the three
+# reported visits.
+_FLAGS = ["consent", "mrorres_imvolqc", "mrorres_wlwbvqc", "mrorres_vllvqc", "mrorres_hlhqcc", "mrorres_mtllqc", "mrorres_ptivqc"]
+
+
+def _rates_sql(gated: bool) -> str:
+    norm = ", ".join(f"{norm_flag(f)} AS {f}" for f in _FLAGS)
+    scope = "(qc_column = 'mrorres_imvolqc' OR g = 'pass')" if gated else "TRUE"
+    return f"""
+WITH n AS (
+  SELECT * FROM (SELECT {norm_visit('visit')} AS v, {norm_flag('mrorres_imvolqc')} AS g, {norm} FROM mri_results)
+  WHERE v IN ('Screening', 'Week52', 'Week80')),
+u AS (UNPIVOT n ON {', '.join(_FLAGS)} INTO NAME qc_column VALUE val),
+c AS (SELECT qc_column, v AS visit, count_if(val = 'pass' AND {scope}) AS passes,
+             count_if(val IN ('pass', 'fail') AND {scope}) AS total FROM u GROUP BY ALL),
+grid AS (SELECT * FROM (VALUES {', '.join(f"('{f}')" for f in _FLAGS)}) f(qc_column),
+                       (VALUES ('Screening'), ('Week52'), ('Week80')) w(visit))
+SELECT grid.qc_column, grid.visit, CAST(coalesce(passes, 0) AS BIGINT) AS passes,
+       CAST(coalesce(total, 0) AS BIGINT) AS total, {pct('coalesce(passes, 0)', 'coalesce(total, 0)')} AS pct
+FROM grid LEFT JOIN c USING (qc_column, visit)
+"""
+
+
+PASS_RATES_SQL = _rates_sql(gated=False)
+GATED_PASS_RATES_SQL = _rates_sql(gated=True)
+
 
 def _rate_rows(study: Study, gated: bool) -> list[str]:
     if not gated:

@@ -4,9 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from qcgate.functions.sql_text import norm_visit
 from qcgate.functions.text import normalize_visit as normalize_visit_expr
 from qcgate.study import Study, qcol
 
+# Reference statements (DuckDB, over a view named mri_results).
+NORMALIZE_VISIT_SQL = f"SELECT recordid, visit AS VISIT_RAW, {norm_visit('visit')} AS visit FROM mri_results"
+_PRESENT_SQL = f"SELECT {norm_visit('visit')} AS visit, min(recordid) AS first FROM mri_results GROUP BY 1"
+VISIT_ORDER_SQL = f"""
+WITH v AS ({_PRESENT_SQL})
+SELECT visit, CAST(row_number() OVER (ORDER BY CASE visit WHEN 'Screening' THEN 0 WHEN 'Week52' THEN 1
+  WHEN 'Week80' THEN 2 WHEN 'SFU1' THEN 3 ELSE 4 END, first) AS INTEGER) AS visit_rank
+FROM v
+"""
+DISTRIBUTION_VISITS_SQL = f"""
+WITH v AS ({_PRESENT_SQL}),
+pref AS (SELECT visit, CASE visit WHEN 'Screening' THEN 0 WHEN 'Week52' THEN 1 ELSE 2 END AS r
+         FROM v WHERE visit IN ('Screening', 'Week52', 'Week80'))
+SELECT visit, CAST(row_number() OVER (ORDER BY r) AS INTEGER) AS visit_rank FROM pref
+UNION ALL
+SELECT visit, CAST(row_number() OVER (ORDER BY first) AS INTEGER) FROM v WHERE NOT EXISTS (SELECT 1 FROM pref)
+"""
+
 
 def normalize_visit(study: Study) -> DataFrame:
     """Each row's order key, raw visit (VISIT_RAW) and normalised visit."""
