@@ -34,6 +34,17 @@ def _positions(groups: DataFrame, study: Study, visits: list[str]) -> DataFrame:
     return groups.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+def _uniform(seed: int, cols: list[str]):
+    """A value in (0, 1) hashed from the seed and the given columns."""
+    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(2**31))
+    return (h + F.lit(1.0)) / F.lit(2.0**31 + 1)
+
+
+def _normal(seed: int, cols: list[str]):
+    u1, u2 = _uniform(seed, cols), _uniform(seed + 1, cols)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * 3.141592653589793) * u2)
+
+
 def _group_count(study: Study) -> int:
     return max(1, len(study.bound) * max(1, len(study.present_visits)))
 
@@ -123,8 +134,10 @@ def measure_ranges(study: Study, visits: list[str] | None = None) -> DataFrame:
 def distribution_points(study: Study, visits: list[str] | None = None) -> DataFrame:
     """Every QC-passing value with its box position and x = position + Gaussian jitter.
 
-    Jitter is drawn per point with Spark's seeded normal generator, which is
-    repeatable for the same input and seed.
+    Jitter is a standard normal draw per point (Box-Muller over two uniforms
+    hashed from the seed and the point's measure, visit, order key and value),
+    scaled by the jitter SD: the same input and seed give the same x on any
+    partitioning, and no Python runs per row.
     """
     cfg = study.config
     v = study.require_visit()
@@ -139,5 +152,5 @@ def distribution_points(study: Study, visits: list[str] | None = None) -> DataFr
         v,
         "value",
         "position",
-        (F.col("position") + F.randn(cfg.seed) * F.lit(cfg.jitter_sd)).alias("x"),
+        (F.col("position") + _normal(cfg.seed, ["measure_column", v, study.order, "value"]) * F.lit(cfg.jitter_sd)).alias("x"),
     )

@@ -9,7 +9,8 @@ the way a distributed sort does it:
    aggregate, so a hot value costs one row;
 2. range-partition and sort by (keys, value): each task holds a contiguous
    slice of the global order;
-3. compute running weights inside each slice (Arrow batches, vectorised);
+3. compute running weights inside each slice and group (a window whose
+   partitions are bounded by the slice size);
 4. turn per-slice totals - a table with at most one row per slice and group -
    into offsets, and broadcast them back;
 5. the row whose cumulative range covers a wanted rank holds its value.
@@ -20,18 +21,8 @@ the number of slices plus the number of groups.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Worker code in this module ships with each task, so executors need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _slices(df: DataFrame, partitions: int | None) -> int:
@@ -40,34 +31,6 @@ def _slices(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _running_weight(keys: list[str]):
-    """Per-slice running sum of ``_w`` within each key run; slices arrive sorted."""
-
-    def run(batches):
-        last_key, carry = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_cum=pd.Series([], dtype="int64"))
-                continue
-            w = pdf["_w"].to_numpy(dtype=np.int64)
-            change = np.zeros(len(w), dtype=bool)
-            for k in keys:
-                col, prev = pdf[k], pdf[k].shift()
-                differs = (col != prev) & ~(col.isna() & prev.isna())
-                change |= differs.to_numpy(dtype=bool)
-            first = tuple(None if pd.isna(x) else x for x in pdf[keys].iloc[0]) if keys else ()
-            change[0] = first != last_key
-            last_key = tuple(None if pd.isna(x) else x for x in pdf[keys].iloc[-1]) if keys else ()
-            group = np.cumsum(change)
-            cum = pd.Series(w).groupby(group).cumsum().to_numpy(dtype=np.int64)
-            if not change[0]:
-                cum[group == group[0]] += carry
-            carry = int(cum[-1])
-            yield pdf.assign(_cum=cum)
-
-    return run
-
-
 def ranked_weights(values: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Distinct (keys, value) with weight and global rank span [_first, _end) within its group."""
     keys = list(keys)
@@ -76,13 +39,13 @@ def ranked_weights(values: DataFrame, keys: list[str], value: str, partitions: i
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_w"))
     )
-    ranged = (
-        freq.repartitionByRange(_slices(values, partitions), *keys, value)
-        .sortWithinPartitions(*keys, value)
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = freq.repartitionByRange(_slices(values, partitions), *keys, value).withColumn(
+        "_pid", F.spark_partition_id()
     )
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_cum", T.LongType())])
-    local = ranged.mapInPandas(_running_weight(keys), schema)
+    # Running weight inside each (slice, group); a slice is a bounded range of
+    # the global order, so no window partition outgrows it.
+    inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_cum", F.sum("_w").over(inside))
     totals = local.groupBy("_pid", *keys).agg(F.max("_cum").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qcgate.config import DEFAULT, StudyConfig
 from qcgate.study import Study
@@ -11,21 +12,25 @@ from qcgate.study import Study
 RESULTS = "mri_results"
 LEGACY_RESULTS = "mri_results_v1"
 UPLOADS = "upload_files"
+ROW_ID = "_row_id"
 
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, row_id: str | None = None) -> DataFrame:
     """One table of a results folder; Parquet scans prune columns and push filters down.
 
     A table stored in fewer splits than the cluster has cores (one small file
     with one row group, say) is spread round-robin so every core shares the
     per-row cleaning; large tables already arrive in many splits and are left
-    as they are.
+    as they are. ``row_id`` adds a column numbering rows in file order.
     """
     df = spark.read.parquet(table_path(data_dir, table))
+    if row_id is not None:
+        # File order is taken at the scan, before rows are spread.
+        df = df.withColumn(row_id, F.monotonically_increasing_id())
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
@@ -55,10 +60,13 @@ def load_results(
     (for exports without a record number). The profiling scan runs once per
     table and process: later analyses of the same files reuse its facts.
     """
-    df = read_table(spark, data_dir, table)
-    if order is not None and order not in df.columns:
-        order = None
-    study = Study(df, config=config, order=order)
+    columns = spark.read.parquet(table_path(data_dir, table)).columns
+    if order is None or order not in columns:
+        df = read_table(spark, data_dir, table, row_id=ROW_ID)
+        study = Study(df, config=config, order=ROW_ID, order_is_data=False)
+    else:
+        df = read_table(spark, data_dir, table)
+        study = Study(df, config=config, order=order)
     key = _profile_key(df, config, order)
     if key in _PROFILES:
         study.adopt_profile(_PROFILES[key])

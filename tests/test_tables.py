@@ -111,3 +111,28 @@ def test_long_table_scans_once(study):
     plan = _plan(reshape.to_long(study))
     assert plan.count("FileScan parquet") == 1
     assert "Union" not in plan
+
+
+def test_jitter_law_and_repeatability(study):
+    from qcgate.operators import distribution
+
+    pts = distribution.distribution_points(study)
+    rows = pts.collect()
+    assert len(rows) >= 1000
+    d = np.array([r["x"] - r["position"] for r in rows])
+    assert abs(d.mean()) < 0.01
+    assert abs(d.std() - 0.08) < 0.008
+    again = {(r["recordid"], r["measure_column"]): r["x"] for r in distribution.distribution_points(study.on(study.source.repartition(3))).collect()}
+    assert all(again[(r["recordid"], r["measure_column"])] == r["x"] for r in rows[:200])
+
+
+def test_legacy_layout(spark, data_root):
+    from qcgate.operators import distribution
+    from qcgate.sources.tables import LEGACY_RESULTS
+
+    # At this scale the older export's gate holds 'Pending', so it is no flag.
+    legacy = load_results(spark, os.path.join(data_root, "sf0.01"), LEGACY_RESULTS)
+    assert legacy.gate_name == "mrorres_imvolqc" and legacy.gate_name not in legacy.flags
+    boxes = distribution.box_stats(legacy).collect()
+    assert {r["measure_column"] for r in boxes} == {"mrorres_wllwbv"}
+    assert [r["visit"] for r in sorted(boxes, key=lambda r: r["position"])] == ["Screening", "Week52", "Week80"][: len(boxes)]
