@@ -63,7 +63,11 @@ def normalize_flag(c: Column, config: StudyConfig = DEFAULT) -> Column:
     Pass words become 'pass', fail words 'fail', missing tokens null; any other
     text passes through trimmed and lower-cased.
     """
-    x = F.lower(strip_ws(c.cast("string")))
+    return recode_flag(F.lower(strip_ws(c.cast("string"))), config)
+
+
+def recode_flag(x: Column, config: StudyConfig = DEFAULT) -> Column:
+    """The pass/fail vocabulary applied to an already trimmed, lower-cased cell."""
     return (
         F.when(x.isin(*config.pass_words), F.lit("pass"))
         .when(x.isin(*config.fail_words), F.lit("fail"))

@@ -93,10 +93,8 @@ def detect_measures(study: Study) -> DataFrame:
     """Measure-prefixed columns holding at least one number, with code and count."""
     spark = study.source.sparkSession
     info = study.info
-    rows = [
-        (m, info[m].position, H.measure_code(m, study.config), int(info[m].numbers))
-        for m in study.measures
-    ]
+    counts = study.number_counts
+    rows = [(m, info[m].position, H.measure_code(m, study.config), counts[m]) for m in study.measures]
     return spark.createDataFrame(rows, MEASURE_SCHEMA)
 
 
@@ -113,12 +111,8 @@ def bind_measures(study: Study) -> DataFrame:
 def unbound_measures(study: Study) -> DataFrame:
     """Measures that no flag governs; every analysis leaves them out."""
     spark = study.source.sparkSession
-    info = study.info
-    rows = [
-        (b["column_name"], b["code"], int(info[b["column_name"]].numbers))
-        for b in study.bindings
-        if b["qc_column"] is None
-    ]
+    counts = study.number_counts
+    rows = [(b["column_name"], b["code"], counts[b["column_name"]]) for b in study.bindings if b["qc_column"] is None]
     return spark.createDataFrame(rows, UNBOUND_SCHEMA)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qcgate.functions.text import title_case
-from qcgate.operators.ranking import approx_quantiles, exact_quantiles
+from qcgate.operators.ranking import approx_quantiles, value_weights, weighted_quantiles
 from qcgate.operators.reshape import long_qc_pass
 from qcgate.operators.stats import _map
 from qcgate.study import Study
@@ -61,13 +61,17 @@ def box_stats(study: Study, visits: list[str] | None = None, approx: bool = Fals
     probs, names = BOX_QUANTILES
     if approx:
         quart = approx_quantiles(values, keys, "value", probs, names, study.config.approx_accuracy)
+        points = values
     else:
-        quart = exact_quantiles(values, keys, "value", probs, names)
+        # Exact: every number comes from the distinct values and their counts,
+        # so the table is scanned once and a repeated value costs one row.
+        points = value_weights(values, keys, "value")
+        quart = weighted_quantiles(points, keys, "value", probs, names)
     fence = study.config.whisker
     iqr = F.col("q3") - F.col("q1")
     small = _group_count(study) <= study.config.broadcast_groups
     quart_b = F.broadcast(quart) if small else quart
-    reach = values.join(quart_b.select(*keys, "q1", "q3"), keys).groupBy(*keys).agg(
+    reach = points.join(quart_b.select(*keys, "q1", "q3"), keys).groupBy(*keys).agg(
         F.min(F.when(F.col("value") >= F.col("q1") - F.lit(fence) * iqr, F.col("value"))).alias("lo_in"),
         F.max(F.when(F.col("value") <= F.col("q3") + F.lit(fence) * iqr, F.col("value"))).alias("hi_in"),
         F.min("value").alias("min"),

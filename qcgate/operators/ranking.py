@@ -31,15 +31,15 @@ def _slices(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def ranked_weights(values: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
+def value_weights(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct non-null (keys, value) with their number of occurrences ``_w``."""
+    return values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+
+
+def ranked_weights(freq: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Distinct (keys, value) with weight and global rank span [_first, _end) within its group."""
     keys = list(keys)
-    freq = (
-        values.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    ranged = freq.repartitionByRange(_slices(values, partitions), *keys, value).withColumn(
+    ranged = freq.repartitionByRange(_slices(freq, partitions), *keys, value).withColumn(
         "_pid", F.spark_partition_id()
     )
     # Running weight inside each (slice, group); a slice is a bounded range of
@@ -73,9 +73,21 @@ def exact_quantiles(
 
     Returns keys, n (non-null values) and one column per name.
     """
+    return weighted_quantiles(value_weights(values, keys, value), keys, value, probs, names, partitions)
+
+
+def weighted_quantiles(
+    freq: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: list[float],
+    names: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact quantiles from distinct values and their weights (see ``value_weights``)."""
     keys = list(keys)
-    spans = ranked_weights(values, keys, value, partitions)
-    counts = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    spans = ranked_weights(freq, keys, value, partitions)
+    counts = freq.groupBy(*keys).agg(F.sum("_w").alias("n"))
     wanted = F.array(
         *[F.struct(F.lit(i).alias("q"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)]
     )

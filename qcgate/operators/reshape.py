@@ -42,15 +42,17 @@ def to_long(study: Study, measures: list[str] | None = None) -> DataFrame:
     gate = study.gate_name
     flags = sorted({b["qc_column"] for b in bound}, key=study.columns.index)
     flag_slot = {f: f"_q{i}" for i, f in enumerate(flags)}
-    # Normalise each flag once and parse each value once in a projection; the
+    # Clean each needed cell once, recode and parse in the next projection; the
     # generator then only references columns.
-    base = study.cleaned.select(
+    names = list(dict.fromkeys(n for n in [subj, v, gate, *flags, *[b["column_name"] for b in bound]] if n))
+    lowered = study.two_step(names)
+    base = lowered.select(
         qcol(study.order).cast("bigint").alias("_o"),
-        (study.norm_expr(subj).cast("string") if subj else F.lit(None).cast("string")).alias("_s"),
-        study.norm_expr(v).alias("_v"),
-        (study.norm_expr(gate) if gate else F.lit(None).cast("string")).alias("_g"),
-        *[study.norm_expr(f).cast("string").alias(flag_slot[f]) for f in flags],
-        *[study.value_expr(b["column_name"]).alias(f"_m{j}") for j, b in enumerate(bound)],
+        (study.recoded_expr(subj).cast("string") if subj else F.lit(None).cast("string")).alias("_s"),
+        qcol(v).alias("_v"),
+        (study.recoded_expr(gate) if gate else F.lit(None).cast("string")).alias("_g"),
+        *[study.recoded_expr(f).cast("string").alias(flag_slot[f]) for f in flags],
+        *[study.recoded_value_expr(b["column_name"]).alias(f"_m{j}") for j, b in enumerate(bound)],
     )
     items = F.array(
         *[

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from qcgate.config import DEFAULT, StudyConfig, name_key
 from qcgate.functions import headers as H
-from qcgate.functions.text import no_nan, normalize_flag, normalize_visit, parse_number, strip_ws
+from qcgate.functions.text import no_nan, normalize_flag, normalize_visit, parse_number, recode_flag, strip_ws
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -157,30 +157,53 @@ class Study:
         fields = self._data_fields(self.named)
         if not fields:
             return [], {}, []
-        items = []
+        items, masks = [], []
         for i, f in enumerate(fields):
             c = qcol(f.name)
             text = isinstance(f.dataType, T.StringType)
             is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
             measure = self._is_measure_name(f.name)
             label = H.has_prefix(f.name, cfg.label_prefix)
+            if not (text or label or f.name == visit):
+                # A non-text column only needs "holds a value": one bit of a mask.
+                present = (self._value_expr(f) if measure else (no_nan(c) if is_float else c)).isNotNull()
+                masks.append((i, present))
+                continue
             items.append(
                 F.struct(
                     F.lit(i).alias("i"),
-                    (c if text else c.cast("string") if (label or f.name == visit) else F.lit(None).cast("string")).alias("s"),
-                    (no_nan(c) if is_float else c).isNotNull().alias("p"),
-                    (self._value_expr(f).isNotNull() if measure and not text else F.lit(False)).alias("num"),
+                    (c if text else c.cast("string")).alias("s"),
+                    c.isNotNull().alias("p"),
+                    F.lit(False).alias("num"),
                     F.lit(text and f.name != visit).alias("flaggable"),
                     F.lit(text and measure).alias("text_measure"),
                     F.lit(text).alias("text"),
                     F.lit(label).alias("label"),
                     F.lit(f.name == visit).alias("visit"),
+                    F.lit(0).cast("bigint").alias("bits"),
+                )
+            )
+        for m in range(0, len(masks), 62):
+            chunk = masks[m:m + 62]
+            bits = sum((F.when(present, F.lit(1 << j)).otherwise(F.lit(0)) for j, (_, present) in enumerate(chunk)), F.lit(0))
+            items.append(
+                F.struct(
+                    F.lit(-1 - m // 62).alias("i"), F.lit(None).cast("string").alias("s"), F.lit(False).alias("p"),
+                    F.lit(False).alias("num"), F.lit(False).alias("flaggable"), F.lit(False).alias("text_measure"),
+                    F.lit(False).alias("text"), F.lit(False).alias("label"), F.lit(False).alias("visit"),
+                    bits.cast("bigint").alias("bits"),
                 )
             )
         stacked = self.named.select(qcol(self.order).alias("_o"), F.inline(F.array(*items)))
-        norm = F.when(F.col("flaggable"), normalize_flag(F.col("s"), cfg))
+        # Trim and lower-case each cell once in its own projection; the
+        # vocabulary and the counts below then only read that column.
+        stacked = stacked.select(
+            "i", "p", "_o", "label", "visit", "text", "s", "bits", "num", "text_measure",
+            F.when(F.col("flaggable"), F.lower(strip_ws(F.col("s")))).alias("x"),
+        )
+        norm = recode_flag(F.col("x"), cfg)
         stacked = stacked.select(
-            "i", "p", "_o", "label", "visit", "text", "s", norm.alias("n"),
+            "i", "p", "_o", "label", "visit", "text", "s", "bits", norm.alias("n"),
             (F.col("num") | (F.col("text_measure") & parse_number(norm).isNotNull())).alias("v"),
         )
         key = (
@@ -196,6 +219,7 @@ class Study:
             F.count_if("v").alias("num"),
             F.count(F.lit(1)).alias("rows"),
             F.min("_o").alias("first"),
+            F.bit_or("bits").alias("bits"),
         )
         labelled = F.col("k").isNotNull() & (F.col("k") != "")
         per_column = per_value.groupBy("i").agg(
@@ -206,11 +230,26 @@ class Study:
             F.min_by(F.when(labelled, F.col("k")), F.when(labelled, F.struct((-F.col("rows")).alias("neg"), F.col("k").alias("v")))).alias("top"),
             F.max(F.when(labelled, F.col("rows"))).alias("top_freq"),
             F.collect_list(F.when(F.col("i") == F.lit(self._visit_index(fields, visit)), F.struct("k", "first"))).alias("visits"),
+            F.bit_or("bits").alias("bits"),
         )
         rows = {r["i"]: r for r in per_column.collect()}
+        present = {}
+        for m in range(0, len(masks), 62):
+            word = rows.get(-1 - m // 62)
+            for j, (i, _) in enumerate(masks[m:m + 62]):
+                present[i] = int(bool(word and word["bits"] and (word["bits"] >> j) & 1))
         infos, labels, visits = [], {}, []
         for i, f in enumerate(fields):
             r = rows.get(i)
+            if i in present:
+                flag = present[i]
+                infos.append(
+                    ColumnInfo(
+                        name=f.name, position=-1, dtype=f.dataType, non_null=flag,
+                        numbers=flag if self._is_measure_name(f.name) else 0,
+                    )
+                )
+                continue
             infos.append(
                 ColumnInfo(
                     name=f.name,
@@ -230,6 +269,15 @@ class Study:
         kept = [ColumnInfo(**{**x.__dict__, "position": p}) for p, x in enumerate(kept)]
         return kept, labels, visits
 
+    @cached_property
+    def number_counts(self) -> dict[str, int]:
+        """Parsable numbers per measure column; one aggregate over the measure columns."""
+        measures = self.measures
+        if not measures:
+            return {}
+        row = self.named.agg(*[F.count(self.value_expr(m)).alias(f"n{i}") for i, m in enumerate(measures)]).first()
+        return {m: int(row[f"n{i}"]) for i, m in enumerate(measures)}
+
     def profile_facts(self) -> tuple:
         """The per-column facts of the profiling scan, to share with another Study of the same table."""
         return self._scan_profile
@@ -318,12 +366,43 @@ class Study:
     def value_expr(self, name: str) -> Column:
         return self._value_expr(T.StructField(name, self.info[name].dtype))
 
+    def lowered_expr(self, name: str) -> Column:
+        """First step of normalisation: text trimmed and lower-cased (visit fully normalised)."""
+        c = qcol(name)
+        if name == self.visit_name:
+            return normalize_visit(c, self.config)
+        if isinstance(self.info[name].dtype, T.StringType):
+            return F.lower(strip_ws(c))
+        return c
+
+    def recoded_expr(self, name: str) -> Column:
+        """Second step, over the output of lowered_expr: the pass/fail vocabulary."""
+        c = qcol(name)
+        if name != self.visit_name and isinstance(self.info[name].dtype, T.StringType):
+            return recode_flag(c, self.config)
+        return c
+
+    def recoded_value_expr(self, name: str) -> Column:
+        """A measure as a double, over the output of lowered_expr."""
+        if isinstance(self.info[name].dtype, T.StringType):
+            return parse_number(recode_flag(qcol(name), self.config))
+        return self.value_expr(name)
+
+    def two_step(self, names: list[str]) -> DataFrame:
+        """Order column plus the named columns, trimmed and lower-cased once (a projection of its own)."""
+        keep = [qcol(self.order)] if self.order not in names else []
+        return self.cleaned.select(*keep, *[self.lowered_expr(c).alias(c) for c in names])
+
     @cached_property
     def normalized(self) -> DataFrame:
-        """Cleaned table with visit normalised and every other text column recoded."""
+        """Cleaned table with visit normalised and every other text column recoded.
+
+        Each cell is trimmed and lower-cased once in one projection; the
+        vocabulary is applied in the next, so no cell is cleaned twice.
+        """
         out = [qcol(self.order)] if self.order not in self.columns else []
-        out += [self.norm_expr(c).alias(c) for c in self.columns]
-        return self.cleaned.select(*out)
+        out += [self.recoded_expr(c).alias(c) for c in self.columns]
+        return self.two_step(self.columns).select(*out)
 
     # ------------------------------------------------------------ catalogue
     @cached_property
