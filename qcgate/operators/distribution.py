@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from qcgate.functions.text import title_case
 from qcgate.operators.ranking import approx_quantiles, value_weights, weighted_quantiles
 from qcgate.operators.reshape import long_qc_pass
-from qcgate.operators.stats import _map
+from qcgate.operators.stats import lookup_map
 from qcgate.study import Study
 
 BOX_QUANTILES = ([0.25, 0.5, 0.75], ["q1", "median", "q3"])
@@ -29,7 +29,7 @@ def _selected(study: Study, visits: list[str] | None) -> tuple[DataFrame, list[s
 def _positions(groups: DataFrame, study: Study, visits: list[str]) -> DataFrame:
     """1-based place of each non-empty visit among its measure's boxes (one row per group)."""
     v = study.visit_name
-    rank = _map([(x, i) for i, x in enumerate(visits, start=1)], "int")
+    rank = lookup_map([(x, i) for i, x in enumerate(visits, start=1)], "int")
     w = Window.partitionBy("measure_column").orderBy(rank[F.col(v)])
     return groups.withColumn("position", F.row_number().over(w).cast("int"))
 
@@ -98,7 +98,7 @@ def available_measures(study: Study) -> DataFrame:
     n = study.config.default_measures
     present = long_qc_pass(study).select("measure_column").distinct()
     top = present.orderBy("measure_column").limit(n)
-    labels = _map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
+    labels = lookup_map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
     return top.select(
         "measure_column",
         F.row_number().over(Window.orderBy("measure_column")).cast("int").alias("rank"),
@@ -111,7 +111,7 @@ def measure_ranges(study: Study, visits: list[str] | None = None) -> DataFrame:
     cfg = study.config
     v = study.require_visit()
     values, visits = _selected(study, visits)
-    labels = _map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
+    labels = lookup_map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
     agg = values.groupBy("measure_column").agg(
         F.min("value").alias("y_min"),
         F.max("value").alias("y_max"),

@@ -15,8 +15,6 @@ from qcgate.functions.sql_text import norm_flag, norm_visit, pct
 from qcgate.functions.text import round_half_even
 from qcgate.study import Study, qcol
 
-RATE_COLUMNS = ["qc_column", "passes", "total", "pct"]
-
 # Reference statements (DuckDB, over a view named mri_results) of the pass rates
 # of its flags - consent and the six QC columns, listed by hand - at the three
 # reported visits.
@@ -45,7 +43,8 @@ PASS_RATES_SQL = _rates_sql(gated=False)
 GATED_PASS_RATES_SQL = _rates_sql(gated=True)
 
 
-def _rate_rows(study: Study, gated: bool) -> list[str]:
+def rate_rows(study: Study, gated: bool) -> list[str]:
+    """Flags to rate: all flags, or with the gate the gate first and then the others."""
     if not gated:
         return list(study.flags)
     gate = study.gate_name
@@ -95,7 +94,8 @@ def _counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool
     return stack_counts(wide_counts(study, rows, visits, gated), rows)
 
 
-def _complete(study: Study, counts: DataFrame, rows: list[str], visits: list[str]) -> DataFrame:
+def complete_rates(study: Study, counts: DataFrame, rows: list[str], visits: list[str]) -> DataFrame:
+    """Counts on the full flag x visit grid with zeros where nothing counted, plus the percentage."""
     spark = study.source.sparkSession
     grid = spark.createDataFrame(
         [(f, i, v, r) for i, f in enumerate(rows) for r, v in enumerate(visits, start=1)],
@@ -111,7 +111,8 @@ def _complete(study: Study, counts: DataFrame, rows: list[str], visits: list[str
     )
 
 
-def _finish(study: Study, df: DataFrame, with_rank: bool) -> DataFrame:
+def finish_rates(study: Study, df: DataFrame, with_rank: bool) -> DataFrame:
+    """Output columns of the rate queries, the visit named as in the table."""
     v = study.visit_name
     cols = ["qc_column", F.col("visit").alias(v)]
     if with_rank:
@@ -126,30 +127,30 @@ def pass_rates(study: Study, visits: list[str] | None = None) -> DataFrame:
     visit with no counted row gives 0/0 and 0.0.
     """
     visits = list(visits or study.config.rate_visits)
-    rows = _rate_rows(study, gated=False)
+    rows = rate_rows(study, gated=False)
     counts = _counts(study, rows, visits, gated=False)
-    return _finish(study, _complete(study, counts, rows, visits), with_rank=False)
+    return finish_rates(study, complete_rates(study, counts, rows, visits), with_rank=False)
 
 
 def gated_rate_table(study: Study, visits: list[str] | None = None) -> DataFrame:
     """Gated rates with their report ranks (row_rank, visit_rank) kept."""
     visits = list(visits or study.config.rate_visits)
-    rows = _rate_rows(study, gated=True)
+    rows = rate_rows(study, gated=True)
     counts = _counts(study, rows, visits, gated=True)
-    return _complete(study, counts, rows, visits)
+    return complete_rates(study, counts, rows, visits)
 
 
 def gated_pass_rates(study: Study, visits: list[str] | None = None) -> DataFrame:
     """Pass rates with the gate rated over all rows and other flags over gate-passing rows."""
-    return _finish(study, gated_rate_table(study, visits), with_rank=False)
+    return finish_rates(study, gated_rate_table(study, visits), with_rank=False)
 
 
 def pass_rates_all_visits(study: Study) -> DataFrame:
     """Gated pass rates for every visit present, ranked as in the visit order."""
     visits = study.visit_order
-    rows = _rate_rows(study, gated=True)
+    rows = rate_rows(study, gated=True)
     counts = _counts(study, rows, None, gated=True)
-    return _finish(study, _complete(study, counts, rows, visits), with_rank=True)
+    return finish_rates(study, complete_rates(study, counts, rows, visits), with_rank=True)
 
 
 def pass_rate_report(study: Study, visits: list[str] | None = None) -> DataFrame:
@@ -160,7 +161,7 @@ def pass_rate_report(study: Study, visits: list[str] | None = None) -> DataFrame
     visits = list(visits or study.config.rate_visits)
     rates = gated_rate_table(study, visits)
     cfg = study.config
-    names = F.create_map(*[x for f in _rate_rows(study, True) for x in (F.lit(f), F.lit(cfg.flag_label(f)))])
+    names = F.create_map(*[x for f in rate_rows(study, True) for x in (F.lit(f), F.lit(cfg.flag_label(f)))])
     ratio = F.format_string("%d/%d", F.col("passes"), F.col("total"))
     wide = (
         rates.groupBy("qc_column", "row_rank")

@@ -19,18 +19,14 @@ from qcgate.study import Study
 INF = float("inf")
 
 
-def _map(pairs, value_type: str = "string") -> Column:
+def lookup_map(pairs, value_type: str = "string") -> Column:
     """Small driver-side lookup (per measure or per visit) as a map literal."""
     flat = [x for k, v in pairs for x in (F.lit(k), F.lit(v))]
     return F.create_map(*flat) if flat else F.lit(None).cast(f"map<string,{value_type}>")
 
 
 def _labels(study: Study) -> Column:
-    return _map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
-
-
-def _visit_ranks(study: Study) -> Column:
-    return _map([(v, i) for i, v in enumerate(study.visit_order, start=1)], "int")
+    return lookup_map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
 
 
 def gated_long(study: Study) -> DataFrame:
@@ -99,7 +95,7 @@ def endpoint_wide(study: Study, report: DataFrame | None = None) -> DataFrame:
     v = study.visit_name
     report = endpoint_report(study) if report is None else report
     visits = study.visit_order
-    positions = _map([(b["column_name"], b["position"]) for b in study.bound], "int")
+    positions = lookup_map([(b["column_name"], b["position"]) for b in study.bound], "int")
     wide = (
         report.groupBy("measure_column", "Measure")
         .pivot(v, visits)
@@ -132,7 +128,8 @@ def _limits_for_join(study: Study, limits: DataFrame) -> DataFrame:
     return F.broadcast(limits) if groups <= study.config.broadcast_groups else limits
 
 
-def _outside(value: Column) -> Column:
+def outside_limits(value: Column) -> Column:
+    """Strictly below the lower or strictly above the upper limit (false when limits are null)."""
     return (value < F.col("lower")) | (value > F.col("upper"))
 
 
@@ -149,7 +146,7 @@ def outlier_summary_of(study: Study, long_pass: DataFrame, k: float | None = Non
         long_pass.join(_limits_for_join(study, limits).select("measure_column", v, "lower", "upper"),
                        ["measure_column", v])
         .groupBy("measure_column", v)
-        .agg(F.count_if(_outside(F.col("value"))).alias("Outlier_Count"))
+        .agg(F.count_if(outside_limits(F.col("value"))).alias("Outlier_Count"))
     )
     out = limits.join(counts, ["measure_column", v], "left")
     return out.select(
@@ -172,7 +169,7 @@ def outlier_details(study: Study, k: float | None = None) -> DataFrame:
     long_pass = gated_long(study)
     limits = sigma_limits(study, k, long_pass).where(F.col("lower").isNotNull())
     hits = long_pass.join(_limits_for_join(study, limits), ["measure_column", v]).where(
-        _outside(F.col("value"))
+        outside_limits(F.col("value"))
     )
     return hits.select(
         v,

@@ -113,5 +113,5 @@ def test_sigma_limits_strict_comparison(spark):
         [("m", "V", 1.0), ("m", "V", 2.0), ("m", "V", 3.0)], "measure_column string, VISIT string, value double"
     )
     limits = spark.createDataFrame([("m", "V", 1.0, 3.0)], "measure_column string, VISIT string, lower double, upper double")
-    inside = long.join(limits, ["measure_column", "VISIT"]).where(stats._outside(F.col("value")))
+    inside = long.join(limits, ["measure_column", "VISIT"]).where(stats.outside_limits(F.col("value")))
     assert inside.count() == 0
