@@ -145,9 +145,10 @@ class Study:
     def _scan_profile(self) -> tuple[list[ColumnInfo], dict, list]:
         """Column facts, label counts and first-seen visits, all from one scan.
 
-        Every cell is stacked as (column index, text, present) with small
-        literals for its column's roles, then normalised once on the stacked
-        column, so each expression stays small and inside generated code. A
+        Every text cell is stacked (unpivot) as (column index, text, present)
+        with small literals for its column's roles, then cleaned once on the
+        stacked column, so each expression stays small and inside generated
+        code; non-text columns only contribute bits of a presence mask. A
         first aggregate keyed by (column, label-or-visit value) combines
         map-side; a second one keyed by column leaves one row per column.
         Only these per-column facts reach the driver.
@@ -194,7 +195,10 @@ class Study:
                     bits.cast("bigint").alias("bits"),
                 )
             )
-        stacked = self.named.select(qcol(self.order).alias("_o"), F.inline(F.array(*items)))
+        # One struct column per cell kind, stacked by unpivot (an Expand: one
+        # output row per column, no per-row array is built).
+        wide = self.named.select(qcol(self.order).alias("_o"), *[it.alias(f"c{k}") for k, it in enumerate(items)])
+        stacked = wide.unpivot(["_o"], [f"c{k}" for k in range(len(items))], "_col", "_cell").select("_o", "_cell.*")
         # Trim and lower-case each cell once in its own projection; the
         # vocabulary and the counts below then only read that column.
         stacked = stacked.select(
