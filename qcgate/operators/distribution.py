@@ -66,7 +66,7 @@ def box_stats(study: Study, visits: list[str] | None = None, approx: bool = Fals
         # Exact: every number comes from the distinct values and their counts,
         # so the table is scanned once and a repeated value costs one row.
         points = value_weights(values, keys, "value")
-        quart = weighted_quantiles(points, keys, "value", probs, names)
+        quart = weighted_quantiles(points, keys, "value", probs, names, buffer_values=study.config.exact_buffer_values)
     fence = study.config.whisker
     iqr = F.col("q3") - F.col("q1")
     small = _group_count(study) <= study.config.broadcast_groups

@@ -65,7 +65,9 @@ def describe_numeric(study: Study, approx: bool = False) -> DataFrame:
     if approx:
         quart = approx_quantiles(values, ["column_name"], "value", probs, names, study.config.approx_accuracy)
     else:
-        quart = exact_quantiles(values, ["column_name"], "value", probs, names)
+        quart = exact_quantiles(
+            values, ["column_name"], "value", probs, names, buffer_values=study.config.exact_buffer_values
+        )
     out = _positions(study, cols).join(moments, "column_name", "left").join(quart, "column_name", "left")
     return out.select(
         "column_name", "position", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("count"),

@@ -68,12 +68,14 @@ def exact_quantiles(
     probs: list[float],
     names: list[str],
     partitions: int | None = None,
+    buffer_values: int = 1_000_000,
 ) -> DataFrame:
     """Exact quantiles per group: linear interpolation at rank (n-1)p of the sorted values.
 
     Returns keys, n (non-null values) and one column per name.
     """
-    return weighted_quantiles(value_weights(values, keys, value), keys, value, probs, names, partitions)
+    freq = value_weights(values, keys, value)
+    return weighted_quantiles(freq, keys, value, probs, names, partitions, buffer_values)
 
 
 def weighted_quantiles(
@@ -83,8 +85,44 @@ def weighted_quantiles(
     probs: list[float],
     names: list[str],
     partitions: int | None = None,
+    buffer_values: int = 1_000_000,
 ) -> DataFrame:
-    """Exact quantiles from distinct values and their weights (see ``value_weights``)."""
+    """Exact quantiles from distinct values and their weights (see ``value_weights``).
+
+    A group with at most ``buffer_values`` distinct values is answered by
+    Spark's ``percentile`` with the weights as frequencies: one aggregate whose
+    buffer is bounded by that limit. Larger groups take the distributed rank
+    path, which holds no group in the memory of one task. Both are exact.
+    """
+    keys = list(keys)
+    sizes = freq.groupBy(*keys).agg(F.sum("_w").alias("n"), F.count(F.lit(1)).alias("_d"))
+    pct = F.percentile(F.col(value), [float(p) for p in probs], F.col("_w"))
+    fits = F.col("_d") <= F.lit(buffer_values)
+    if keys:
+        small = freq.join(F.broadcast(sizes.where(fits).select(*keys)), keys, "left_semi")
+        quart = small.groupBy(*keys).agg(pct.alias("_q"))
+        quart = quart.select(*keys, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+        large = sizes.where(~fits).select(*keys)
+        if large.limit(1).count() > 0:
+            big = freq.join(F.broadcast(large), keys, "left_semi")
+            quart = quart.unionByName(_ranked_quantiles(big, keys, value, probs, names, partitions))
+        return sizes.select(*keys, "n").join(quart, keys, "left")
+    if sizes.first()["_d"] <= buffer_values:
+        quart = freq.agg(pct.alias("_q")).select(*[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+    else:
+        quart = _ranked_quantiles(freq, keys, value, probs, names, partitions)
+    return sizes.select("n").crossJoin(quart)
+
+
+def _ranked_quantiles(
+    freq: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: list[float],
+    names: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact quantiles by distributed rank; returns keys and one column per name."""
     keys = list(keys)
     spans = ranked_weights(freq, keys, value, partitions)
     counts = freq.groupBy(*keys).agg(F.sum("_w").alias("n"))
@@ -111,9 +149,7 @@ def weighted_quantiles(
     )
     q = F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")
     wide = per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == i, q)).alias(nm) for i, nm in enumerate(names)])
-    if keys:
-        return counts.join(wide, keys, "left")
-    return counts.crossJoin(wide)
+    return wide
 
 
 def approx_quantiles(

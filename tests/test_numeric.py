@@ -49,7 +49,8 @@ def _brute(values, p):
     return float(np.percentile(s, p * 100, method="linear"))
 
 
-def test_exact_quantiles_match_brute_force_with_a_hot_value(spark):
+@pytest.mark.parametrize("buffer_values", [0, 1_000_000], ids=["distributed-rank", "bounded-buffer"])
+def test_exact_quantiles_match_brute_force_with_a_hot_value(spark, buffer_values):
     rng = np.random.default_rng(7)
     rows = []
     for g in range(4):
@@ -61,7 +62,9 @@ def test_exact_quantiles_match_brute_force_with_a_hot_value(spark):
     df = spark.createDataFrame(rows, "k string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     names = ["p0", "p25", "p50", "p75", "p100"]
-    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs, names, partitions=7).collect()}
+    got = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", probs, names, partitions=7, buffer_values=buffer_values).collect()}
+    overall = exact_quantiles(df, [], "v", probs, names, partitions=7, buffer_values=buffer_values).first()
+    assert overall["p50"] == pytest.approx(_brute([v for _, v in rows], 0.5), rel=1e-12)
     for g in range(4):
         vals = [v for k, v in rows if k == f"g{g}"]
         assert got[f"g{g}"]["n"] == len(vals)
