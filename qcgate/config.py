@@ -80,9 +80,6 @@ class StudyConfig:
     followup_visits: tuple[str, ...] = ("Week52", "Week80")
     followup_unit: str = "Volume Atrophy Percent (%)"
 
-    # Exact quantiles of a group with at most this many distinct values are
-    # computed in one bounded aggregate buffer; larger groups use a distributed rank.
-    exact_buffer_values: int = 1_000_000
     # Relative accuracy of approximate quantiles (rank error about 1 / accuracy).
     approx_accuracy: int = 10000
     # Largest number of (measure, visit) groups joined by broadcast; beyond it a
