@@ -1,4 +1,4 @@
-"""The cleaning rules written as DuckDB SQL text, for reference statements of some queries.
+"""The cleaning rules written as DuckDB SQL text, for statements that restate some queries.
 
 Each function returns an SQL expression over the given SQL expression.
 """

@@ -16,7 +16,7 @@ NUMERIC_SUMMARY = (
 )
 QUARTILES = ([0.25, 0.5, 0.75], ["q25", "q50", "q75"])
 
-# Reference statements (DuckDB, over a view named mri_results) for the explore
+# DuckDB statements (over a view named mri_results) for the explore
 # row filter on visit = 'Screening'.
 COUNT_MATCHES_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows FROM mri_results WHERE visit = 'Screening'"
 DISTINCT_VALUES_SQL = """

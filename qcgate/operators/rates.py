@@ -15,7 +15,7 @@ from qcgate.functions.sql_text import norm_flag, norm_visit, pct
 from qcgate.functions.text import round_half_even
 from qcgate.study import Study, qcol
 
-# Reference statements (DuckDB, over a view named mri_results) of the pass rates
+# DuckDB statements (over a view named mri_results) of the pass rates
 # of its flags - consent and the six QC columns, listed by hand - at the three
 # reported visits.
 _FLAGS = ["consent", "mrorres_imvolqc", "mrorres_wlwbvqc", "mrorres_vllvqc", "mrorres_hlhqcc", "mrorres_mtllqc", "mrorres_ptivqc"]

@@ -8,7 +8,7 @@ from qcgate.functions.sql_text import norm_visit
 from qcgate.functions.text import normalize_visit as normalize_visit_expr
 from qcgate.study import Study, qcol
 
-# Reference statements (DuckDB, over a view named mri_results).
+# DuckDB statements (over a view named mri_results).
 NORMALIZE_VISIT_SQL = f"SELECT recordid, visit AS VISIT_RAW, {norm_visit('visit')} AS visit FROM mri_results"
 _PRESENT_SQL = f"SELECT {norm_visit('visit')} AS visit, min(recordid) AS first FROM mri_results GROUP BY 1"
 VISIT_ORDER_SQL = f"""
