@@ -188,3 +188,18 @@ def legacy_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.write_reports(_study(spark, data_dir), new_run_dir(spark, "reports"))
+
+
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose raw visit equals the explore view's default value."""
+    return explore.filter_equals(_study(spark, data_dir), EXPLORE_COLUMN, EXPLORE_VALUE)
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five cleaned rows in record order."""
+    return explore.preview(_study(spark, data_dir))
+
+
+def endpoint_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The endpoint report pivoted wide, one row per measure, as saved under MRORRES_Stats_QC_Pass."""
+    return stats.endpoint_wide(_study(spark, data_dir))
