@@ -12,12 +12,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qcgate.functions.text import round_half_even
+from qcgate.functions.sql_text import norm_flag, norm_visit
+from qcgate.functions.text import NUMBER_PATTERN, round_half_even
 from qcgate.operators.reshape import filter_qc_pass, to_long
 from qcgate.study import Study
 
 INF = float("inf")
 
+# DuckDB statement of endpoint_stats over a view named mri_results. The bindings
+# of this export (measure -> governing flag) and its label columns are listed by
+# hand, so it checks cleaning, gating, grouping and labels independently.
+RESULTS_BINDINGS = [
+    ("wllwbv", "wlwbvqc"), ("hllhv", "hlhqcc"), ("vllvl", "vllvqc"), ("vllvr", "vllvqc"), ("hlrhv", "hlhqcc"),
+    ("mtllv", "mtllqc"), ("ptiv", "ptivqc"), ("wllwbvn", "wlwbvqc"), ("imvolgm", "imvolqc"), ("imvolwm", "imvolqc"),
+    ("imvolcsf", "imvolqc"), ("vllvthl", "vllvqc"), ("vllvthr", "vllvqc"), ("vllvtot", "vllvqc"),
+    ("hllhhead", "hlhqcc"), ("hllhbody", "hlhqcc"), ("hllhtail", "hlhqcc"), ("hlrhhead", "hlhqcc"),
+    ("hlrhbody", "hlhqcc"), ("hlrhtail", "hlhqcc"), ("mtllerc", "mtllqc"), ("mtllphg", "mtllqc"),
+    ("mtllamy", "mtllqc"), ("ptivadj", "ptivqc"),
+]
+RESULTS_TEXT_MEASURES = ("wllwbv", "hllhv")
+RESULTS_LABEL_CODES = [
+    "wllwbv", "vllvl", "vllvr", "hllhv", "hlrhv", "mtllv", "ptiv", "snridx", "wllwbvn", "imvolgm", "imvolwm",
+    "imvolcsf", "vllvthl", "vllvthr", "vllvtot", "hllhhead", "hllhbody", "hlrhhead", "mtllerc", "mtllphg",
+    "mtllamy", "mtlrv", "ptivadj", "ctlmean", "ctrmean", "wmhv", "cblv", "bsv", "thllv", "caudlv", "putlv",
+]
+
+
+def _endpoint_stats_sql() -> str:
+    def value(code):
+        col = f"mrorres_{code}"
+        if code in RESULTS_TEXT_MEASURES:
+            cleaned = norm_flag(col)
+            return f"CASE WHEN regexp_matches({cleaned}, '{NUMBER_PATTERN}') THEN TRY_CAST({cleaned} AS DOUBLE) END"
+        return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+
+    flags = sorted({f for _, f in RESULTS_BINDINGS})
+    cols = ", ".join(
+        [f"{norm_flag('mrorres_' + f)} AS q_{f}" for f in flags] + [f"{value(c)} AS m_{c}" for c, _ in RESULTS_BINDINGS]
+    )
+    long = "\n  UNION ALL ".join(
+        f"SELECT visit, g, 'mrorres_{c}' AS measure_column, m_{c} AS value, q_{f} AS qc FROM n" for c, f in RESULTS_BINDINGS
+    )
+    labels = ", ".join(f"{norm_flag('mritest_' + c)} AS {c.upper()}" for c in RESULTS_LABEL_CODES)
+    return f"""
+WITH n AS (SELECT recordid, {norm_visit('visit')} AS visit, {norm_flag('mrorres_imvolqc')} AS g, {cols} FROM mri_results),
+long AS ({long}),
+gated AS (SELECT * FROM long WHERE qc = 'pass' AND g = 'pass'),
+st AS (SELECT measure_column, visit, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS mn,
+              max(value) AS mx, count(value) AS n FROM gated GROUP BY ALL),
+present AS (SELECT visit, min(recordid) AS first FROM n GROUP BY 1),
+vo AS (SELECT visit, row_number() OVER (ORDER BY CASE visit WHEN 'Screening' THEN 0 WHEN 'Week52' THEN 1
+         WHEN 'Week80' THEN 2 WHEN 'SFU1' THEN 3 ELSE 4 END, first) AS visit_rank FROM present),
+lab_cells AS (UNPIVOT (SELECT {labels} FROM mri_results) ON COLUMNS(*) INTO NAME code VALUE label),
+lab_counts AS (SELECT code, label, count(*) AS c FROM lab_cells WHERE label <> '' GROUP BY ALL),
+lab AS (SELECT code, label FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY c DESC, label) AS r
+        FROM lab_counts) WHERE r = 1),
+meas AS (SELECT * FROM (VALUES {', '.join(f"('mrorres_{c}', '{c.upper()}')" for c, _ in RESULTS_BINDINGS)}) t(measure_column, code))
+SELECT meas.measure_column, vo.visit, CAST(vo.visit_rank AS INTEGER) AS visit_rank,
+       coalesce(lab.label, meas.measure_column) AS label, st.mean, st.sd, st.mn AS min, st.mx AS max,
+       CAST(coalesce(st.n, 0) AS BIGINT) AS n
+FROM meas CROSS JOIN vo LEFT JOIN lab USING (code) LEFT JOIN st USING (measure_column, visit)
+"""
+
+
+ENDPOINT_STATS_SQL = _endpoint_stats_sql()
+
 
 def lookup_map(pairs, value_type: str = "string") -> Column:
     """Small driver-side lookup (per measure or per visit) as a map literal."""

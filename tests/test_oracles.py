@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from qcgate.operators import explore, rates, visits
+from qcgate.operators import explore, rates, stats, visits
 from qcgate.sources.tables import RESULTS, load_results, table_path
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     ("distribution_visits", visits.DISTRIBUTION_VISITS_SQL, visits.distribution_visits),
     ("pass_rates", rates.PASS_RATES_SQL, rates.pass_rates),
     ("gated_pass_rates", rates.GATED_PASS_RATES_SQL, rates.gated_pass_rates),
+    ("endpoint_stats", stats.ENDPOINT_STATS_SQL, stats.endpoint_stats),
 ]
 
 
