@@ -19,7 +19,7 @@ from qcgate.study import Study
 
 INF = float("inf")
 
-# DuckDB statement of endpoint_stats over a view named mri_results. The bindings
+# DuckDB statements of endpoint_stats and outlier_summary over a view named mri_results. The bindings
 # of this export (measure -> governing flag) and its label columns are listed by
 # hand, so it checks cleaning, gating, grouping and labels independently.
 RESULTS_BINDINGS = [
@@ -38,7 +38,7 @@ RESULTS_LABEL_CODES = [
 ]
 
 
-def _endpoint_stats_sql() -> str:
+def _results_sql_base() -> str:
     def value(code):
         col = f"mrorres_{code}"
         if code in RESULTS_TEXT_MEASURES:
@@ -68,14 +68,30 @@ lab_counts AS (SELECT code, label, count(*) AS c FROM lab_cells WHERE label <> '
 lab AS (SELECT code, label FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY c DESC, label) AS r
         FROM lab_counts) WHERE r = 1),
 meas AS (SELECT * FROM (VALUES {', '.join(f"('mrorres_{c}', '{c.upper()}')" for c, _ in RESULTS_BINDINGS)}) t(measure_column, code))
+"""
+
+
+def _r3(x: str) -> str:
+    return f"round_even({x} * 1000, 0) / 1000"
+
+
+ENDPOINT_STATS_SQL = _results_sql_base() + """
 SELECT meas.measure_column, vo.visit, CAST(vo.visit_rank AS INTEGER) AS visit_rank,
        coalesce(lab.label, meas.measure_column) AS label, st.mean, st.sd, st.mn AS min, st.mx AS max,
        CAST(coalesce(st.n, 0) AS BIGINT) AS n
 FROM meas CROSS JOIN vo LEFT JOIN lab USING (code) LEFT JOIN st USING (measure_column, visit)
 """
 
-
-ENDPOINT_STATS_SQL = _endpoint_stats_sql()
+OUTLIER_SUMMARY_SQL = _results_sql_base() + f"""
+, lim AS (SELECT *, CASE WHEN sd > 0 AND isfinite(sd) THEN mean - 3 * sd END AS lo,
+                    CASE WHEN sd > 0 AND isfinite(sd) THEN mean + 3 * sd END AS hi FROM st),
+cnt AS (SELECT g.measure_column, g.visit, count_if(g.value < l.lo OR g.value > l.hi) AS oc
+        FROM gated g JOIN lim l USING (measure_column, visit) GROUP BY ALL)
+SELECT lim.visit, lim.measure_column, coalesce(lab.label, lim.measure_column) AS Measure,
+       {_r3('mean')} AS Mean, {_r3('sd')} AS SD, {_r3('lo')} AS Lower_Limit, {_r3('hi')} AS Upper_Limit,
+       CAST(lim.n AS BIGINT) AS N, CAST(coalesce(cnt.oc, 0) AS BIGINT) AS Outlier_Count
+FROM lim JOIN meas USING (measure_column) LEFT JOIN lab USING (code) LEFT JOIN cnt USING (measure_column, visit)
+"""
 
 
 def lookup_map(pairs, value_type: str = "string") -> Column:

@@ -17,6 +17,7 @@ CASES = [
     ("pass_rates", rates.PASS_RATES_SQL, rates.pass_rates),
     ("gated_pass_rates", rates.GATED_PASS_RATES_SQL, rates.gated_pass_rates),
     ("endpoint_stats", stats.ENDPOINT_STATS_SQL, stats.endpoint_stats),
+    ("outlier_summary", stats.OUTLIER_SUMMARY_SQL, stats.outlier_summary),
 ]
 
 
