@@ -8,6 +8,10 @@ import pytest
 from qcgate.operators import explore, rates, stats, visits
 from qcgate.sources.tables import RESULTS, load_results, table_path
 
+# Rounded means of two-decimal values often sit exactly on a three-decimal tie,
+# which summation order settles either way: one unit in the last place.
+ROUNDED_TIE = 0.0010001
+
 CASES = [
     ("count_matches", explore.COUNT_MATCHES_SQL, lambda s: explore.count_matches(s, "visit", "Screening")),
     ("distinct_values", explore.DISTINCT_VALUES_SQL, lambda s: explore.distinct_values(s, "visit")),
@@ -19,6 +23,7 @@ CASES = [
     ("endpoint_stats", stats.ENDPOINT_STATS_SQL, stats.endpoint_stats),
     ("outlier_summary", stats.OUTLIER_SUMMARY_SQL, stats.outlier_summary),
 ]
+TOLERANCE = {"outlier_summary": ROUNDED_TIE}
 
 
 @pytest.fixture(scope="module")
@@ -28,9 +33,9 @@ def con(small_dir):
     return c
 
 
-def _same(a, b):
+def _same(a, b, abs_tol=1e-12):
     if isinstance(a, float) or isinstance(b, float):
-        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=abs_tol)
     return a == b
 
 
@@ -41,4 +46,4 @@ def test_matches_reference_sql(spark, small_dir, con, name, sql, query):
     want = sorted(map(tuple, con.execute(sql).fetchall()), key=repr)
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+        assert all(_same(x, y, TOLERANCE.get(name, 1e-12)) for x, y in zip(g, w)), (g, w)
