@@ -94,3 +94,21 @@ def round_half_even(c: Column, digits: int) -> Column:
     """
     scale = float(10**digits)
     return F.rint(c * F.lit(scale)) / F.lit(scale)
+
+
+def stable_mean(value: Column) -> Column:
+    """Aggregate mean that does not depend on the order rows are summed in.
+
+    The values are summed exactly as decimals and divided once, so a group
+    gives the same mean on any partitioning (a mean on a rounding tie rounds
+    the same way every run). If the exact sum is unavailable (overflow) or
+    disagrees with the plain average beyond 1e-9 relative (values too small for
+    the decimal scale), the plain average is used.
+    """
+    exact = value.try_cast("decimal(38,18)")
+    total = F.try_sum(exact)
+    n = F.count(value)
+    mean = total.cast("double") / n
+    plain = F.avg(value)
+    ok = total.isNotNull() & (F.count(exact) == n) & (F.abs(mean - plain) <= F.abs(plain) * F.lit(1e-9))
+    return F.when(ok, mean).otherwise(plain)

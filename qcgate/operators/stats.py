@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qcgate.functions.sql_text import norm_flag, norm_visit
-from qcgate.functions.text import NUMBER_PATTERN, round_half_even
+from qcgate.functions.text import NUMBER_PATTERN, round_half_even, stable_mean
 from qcgate.operators.reshape import filter_qc_pass, to_long
 from qcgate.study import Study
 
@@ -113,7 +113,7 @@ def gated_long(study: Study) -> DataFrame:
 def group_stats(long_pass: DataFrame, visit: str, keys: list[str] = ()) -> DataFrame:
     """Mean, sample SD, min, max and non-null N per (keys, measure, visit); rows = group size."""
     return long_pass.groupBy(*keys, "measure_column", visit).agg(
-        F.avg("value").alias("mean"),
+        stable_mean(F.col("value")).alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),

@@ -115,3 +115,19 @@ def test_sigma_limits_strict_comparison(spark):
     limits = spark.createDataFrame([("m", "V", 1.0, 3.0)], "measure_column string, VISIT string, lower double, upper double")
     inside = long.join(limits, ["measure_column", "VISIT"]).where(stats.outside_limits(F.col("value")))
     assert inside.count() == 0
+
+
+def test_stable_mean_is_order_free(spark):
+    from qcgate.functions.text import stable_mean
+
+    # Twenty two-decimal values whose exact mean lies on a three-decimal tie.
+    vals = [-1.21, -1.2, -1.22, -1.19, -1.23] * 4
+    vals[-1] = -1.23 + 0.19
+    rows = [("g", v) for v in vals]
+    means = set()
+    for parts in (1, 3, 7):
+        df = spark.createDataFrame(rows, "k string, v double").repartition(parts)
+        means.add(df.groupBy("k").agg(stable_mean(F.col("v")).alias("m")).first()["m"])
+    assert len(means) == 1
+    tiny = spark.createDataFrame([("g", 1e-25), ("g", 3e-25)], "k string, v double")
+    assert tiny.groupBy("k").agg(stable_mean(F.col("v")).alias("m")).first()["m"] == pytest.approx(2e-25)
