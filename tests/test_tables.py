@@ -136,3 +136,12 @@ def test_legacy_layout(spark, data_root):
     boxes = distribution.box_stats(legacy).collect()
     assert {r["measure_column"] for r in boxes} == {"mrorres_wllwbv"}
     assert [r["visit"] for r in sorted(boxes, key=lambda r: r["position"])] == ["Screening", "Week52", "Week80"][: len(boxes)]
+
+
+def test_exact_quartiles_never_buffer_a_whole_group(study):
+    from qcgate.operators import distribution, explore
+
+    for df in [distribution.box_stats(study), explore.describe_numeric(study)]:
+        plan = _plan(df)
+        assert "percentile(" not in plan and "percentile_approx" not in plan
+        assert "rangepartitioning" in plan.lower()
