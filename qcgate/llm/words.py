@@ -68,7 +68,7 @@ _UP = _powers(_BASE, SLICE_BYTES)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), SLICE_BYTES)
 
 
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Polynomial hash of data[start:end] per span; spans are disjoint and ascending."""
     out = np.empty(len(start), _U64)
     k = 0
@@ -121,13 +121,13 @@ def find_words(column: pa.Array, letters: np.ndarray = NOT_WHITE_SPACE, lower: b
         cuts = np.flatnonzero(edge)
         cuts = cuts[:-1][inside[cuts[:-1]]], cuts[1:][inside[cuts[:-1]]]
         text = np.searchsorted(bounds, cuts[0], "right") - 1
-        yield Words(first, len(bounds) - 1, data, bounds, _hash_spans(data, *cuts), text, *cuts)
+        yield Words(first, len(bounds) - 1, data, bounds, hash_spans(data, *cuts), text, *cuts)
 
 
 def hash_word(word: str) -> int:
     """The hash that `find_words` gives to a word."""
     data = np.frombuffer(word.encode(), np.uint8)
-    return int(_hash_spans(data, np.array([0]), np.array([len(data)]))[0])
+    return int(hash_spans(data, np.array([0]), np.array([len(data)]))[0])
 
 
 def shingles(words: Words, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
