@@ -35,9 +35,9 @@ WORD = r"[\p{L}\p{N}]+"
 class DisclosureSettings:
     """A term counts as revealing when it gives away the share `reveals` of an entity's information.
 
-    It must stand by the entity in `mentions` different surroundings (the words next to the
-    entity), and these must make up half of all such places, so that neither exact nor edited
-    copies of one text make its words revealing. Up to `broadcast` candidate terms are sent to
+    It must stand by the entity behind `mentions` different words and before as many, and these
+    must make up half of all such places, so that neither exact nor edited copies of one text
+    make its words revealing. Up to `broadcast` candidate terms are sent to
     all tasks; more are joined by shuffling.
     """
 
@@ -107,10 +107,10 @@ def revealing_terms(found: DataFrame, settings: DisclosureSettings) -> DataFrame
     after = F.lower(F.substring_index(F.expr("substring(pii_text, entity.start + 1 + length(entity.value))"), "\n", 1))
     words = [F.regexp_extract_all(part, F.lit(WORD), F.lit(0)).alias(name) for part, name in ((before, "left"), (after, "right"))]
     beside = holders.select("doc_id", F.col("entity.value").alias("entity"), *words)
-    near = F.xxhash64(F.try_element_at("left", F.lit(-1)), F.lit("|"), F.try_element_at("right", F.lit(1))).alias("near")
-    pairs = beside.select("doc_id", "entity", near, F.explode(F.array_distinct(F.concat("left", "right"))).alias("term"))
-    joint = pairs.groupBy("term", "entity", "near").agg(F.count_distinct("doc_id").alias("n"))
-    joint = joint.groupBy("term", "entity").agg(F.sum("n").alias("together"), F.count("*").alias("mentions"))
+    sides = [F.try_element_at("left", F.lit(-1)).alias("behind"), F.try_element_at("right", F.lit(1)).alias("before")]
+    pairs = beside.select("doc_id", "entity", *sides, F.explode(F.array_distinct(F.concat("left", "right"))).alias("term"))
+    mentions = F.least(F.count_distinct("behind"), F.count_distinct("before")).alias("mentions")
+    joint = pairs.groupBy("term", "entity").agg(F.count_distinct("doc_id").alias("together"), mentions)
     joint = stored(joint.where((F.col("mentions") >= settings.mentions) & (2 * F.col("mentions") >= F.col("together"))))
 
     wanted = joint.select("term").distinct()
