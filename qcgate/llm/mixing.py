@@ -79,19 +79,19 @@ def interleave(
     blocks = quotas(shares, max(period, 10 * len(shares))) if shares else {}
     slots = schedule(blocks)
     plan = [(r.mix_source, blocks[r.mix_source], slots[r.mix_source], 1 + r.n // SLICE_ROWS) for r in totals]
-    plan = documents.sparkSession.createDataFrame(plan, "mix_source string, quota int, slots array<int>, slices long")
+    plan = documents.sparkSession.createDataFrame(plan, "mix_source string, mix_quota int, mix_slots array<int>, mix_slices long")
 
     rows = rows.join(F.broadcast(plan), "mix_source")
     spread = F.xxhash64(F.lit(3), "doc_id")
-    rows = rows.withColumn("mix_slice", F.pmod(spread, "slices"))
+    rows = rows.withColumn("mix_slice", F.pmod(spread, "mix_slices"))
     inner = Window.partitionBy("mix_source", "mix_slice").orderBy(spread, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     outer = Window.partitionBy("mix_source").orderBy("mix_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("mix_source", "mix_slice").agg(F.sum("mix_size").alias("size"))
-    starts = starts.select("mix_source", "mix_slice", F.coalesce(F.sum("size").over(outer), F.lit(0)).alias("start"))
-    placed = rows.withColumn("before", F.coalesce(F.sum("mix_size").over(inner), F.lit(0))).join(starts, ["mix_source", "mix_slice"])
-    placed = placed.withColumn("mix_block", F.floor((F.col("start") + F.col("before")) / block_size))
-    turn = F.floor(F.col("mix_block") / F.col("quota"))
-    slot = turn * sum(blocks.values()) + F.get("slots", (F.col("mix_block") % F.col("quota")).cast("int"))
+    starts = rows.groupBy("mix_source", "mix_slice").agg(F.sum("mix_size").alias("mix_size"))
+    starts = starts.select("mix_source", "mix_slice", F.coalesce(F.sum("mix_size").over(outer), F.lit(0)).alias("mix_start"))
+    placed = rows.withColumn("mix_before", F.coalesce(F.sum("mix_size").over(inner), F.lit(0))).join(starts, ["mix_source", "mix_slice"])
+    placed = placed.withColumn("mix_block", F.floor((F.col("mix_start") + F.col("mix_before")) / block_size))
+    turn = F.floor(F.col("mix_block") / F.col("mix_quota"))
+    slot = turn * sum(blocks.values()) + F.get("mix_slots", (F.col("mix_block") % F.col("mix_quota")).cast("int"))
     placed = placed.withColumn("mix_slot", slot).select(*names, "mix_block", "mix_slot")
     return placed.repartitionByRange("mix_slot", "doc_id").sortWithinPartitions("mix_slot", "doc_id")
 
