@@ -36,4 +36,4 @@ def norm_flag(x: str) -> str:
 
 
 def pct(passes: str, total: str) -> str:
-    return f"CASE WHEN {total} > 0 THEN round_even({passes} / {total} * 100 * 10, 0) / 10 ELSE 0.0 END"
+    return f"CASE WHEN {total} > 0 THEN round_even({passes} * CAST(100 AS DOUBLE) / {total} * 10, 0) / 10 ELSE 0.0 END"

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from qcgate.functions.text import title_case
 from qcgate.operators.ranking import approx_quantiles, value_weights, weighted_quantiles
-from qcgate.operators.reshape import long_qc_pass
+from qcgate.operators.reshape import long_qc_pass, to_long
 from qcgate.operators.stats import lookup_map
 from qcgate.study import Study
 
 BOX_QUANTILES = ([0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
-def _selected(study: Study, visits: list[str] | None) -> tuple[DataFrame, list[str]]:
+def _selected(study: Study, visits: list[str] | None, measures: list[str] | None) -> tuple[DataFrame, list[str]]:
     v = study.require_visit()
     visits = list(visits or study.distribution_visits)
-    return long_qc_pass(study).where(F.col(v).isin(*visits)), visits
+    return long_qc_pass(study, to_long(study, measures)).where(F.col(v).isin(*visits)), visits
 
 
 def _positions(groups: DataFrame, study: Study, visits: list[str]) -> DataFrame:
@@ -49,14 +49,16 @@ def _group_count(study: Study) -> int:
     return max(1, len(study.bound) * max(1, len(study.present_visits)))
 
 
-def box_stats(study: Study, visits: list[str] | None = None, approx: bool = False) -> DataFrame:
+def box_stats(
+    study: Study, visits: list[str] | None = None, approx: bool = False, measures: list[str] | None = None
+) -> DataFrame:
     """N, quartiles, whiskers, min and max of QC-passing values per measure and visit.
 
     Whiskers reach the furthest value within 1.5 IQR of the box and never end
     inside it. Groups without values are absent.
     """
     v = study.require_visit()
-    values, visits = _selected(study, visits)
+    values, visits = _selected(study, visits, measures)
     keys = ["measure_column", v]
     probs, names = BOX_QUANTILES
     if approx:
@@ -106,11 +108,11 @@ def available_measures(study: Study) -> DataFrame:
     )
 
 
-def measure_ranges(study: Study, visits: list[str] | None = None) -> DataFrame:
+def measure_ranges(study: Study, visits: list[str] | None = None, measures: list[str] | None = None) -> DataFrame:
     """Per measure over the selected visits: value range, plot span, title and unit label."""
     cfg = study.config
     v = study.require_visit()
-    values, visits = _selected(study, visits)
+    values, visits = _selected(study, visits, measures)
     labels = lookup_map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
     agg = values.groupBy("measure_column").agg(
         F.min("value").alias("y_min"),
@@ -135,26 +137,28 @@ def measure_ranges(study: Study, visits: list[str] | None = None) -> DataFrame:
     )
 
 
-def distribution_points(study: Study, visits: list[str] | None = None) -> DataFrame:
+def distribution_points(study: Study, visits: list[str] | None = None, measures: list[str] | None = None) -> DataFrame:
     """Every QC-passing value with its box position and x = position + Gaussian jitter.
 
     Jitter is a standard normal draw per point (Box-Muller over two uniforms
-    hashed from the seed and the point's measure, visit, order key and value),
-    scaled by the jitter SD: the same input and seed give the same x on any
+    hashed from the seed, the point's measure, visit, order key and value, and its
+    number among points equal in these), scaled by the jitter SD: the same input and seed give the same x on any
     partitioning, and no Python runs per row.
     """
     cfg = study.config
     v = study.require_visit()
-    values, visits = _selected(study, visits)
+    values, visits = _selected(study, visits, measures)
     groups = _positions(values.groupBy("measure_column", v).agg(F.count(F.lit(1)).alias("n")), study, visits)
     small = _group_count(study) <= cfg.broadcast_groups
     pos = groups.select("measure_column", v, "position")
     joined = values.join(F.broadcast(pos) if small else pos, ["measure_column", v])
+    point = ["measure_column", v, study.order, "value"]
+    joined = joined.withColumn("_copy", F.row_number().over(Window.partitionBy(*point).orderBy(F.lit(1))))
     return joined.select(
         study.order,
         "measure_column",
         v,
         "value",
         "position",
-        (F.col("position") + _normal(cfg.seed, ["measure_column", v, study.order, "value"]) * F.lit(cfg.jitter_sd)).alias("x"),
+        (F.col("position") + _normal(cfg.seed, [*point, "_copy"]) * F.lit(cfg.jitter_sd)).alias("x"),
     )

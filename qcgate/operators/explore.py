@@ -101,7 +101,7 @@ def describe_categorical(study: Study) -> DataFrame:
 def distinct_values(study: Study, column: str) -> DataFrame:
     """Distinct non-null raw values of a column with their 1-based first-seen rank."""
     first = (
-        study.cleaned.where(qcol(column).isNotNull())
+        study.named.where(qcol(column).isNotNull())
         .groupBy(qcol(column).alias(column))
         .agg(F.min(qcol(study.order)).alias("_first"))
     )
@@ -116,7 +116,7 @@ def filter_equals(study: Study, column: str, value) -> DataFrame:
 
 def count_matches(study: Study, column: str, value) -> DataFrame:
     """Number of rows the equality filter keeps, as one row."""
-    return filter_equals(study, column, value).agg(F.count(F.lit(1)).alias("n_rows"))
+    return study.named.where(qcol(column) == F.lit(value)).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def preview(study: Study, n: int = 5) -> DataFrame:

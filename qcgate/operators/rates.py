@@ -104,7 +104,7 @@ def complete_rates(study: Study, counts: DataFrame, rows: list[str], visits: lis
     joined = grid.join(counts.drop("row_rank"), ["qc_column", "visit"], "left")
     passes = F.coalesce(F.col("passes"), F.lit(0)).cast("bigint")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
-    pct = F.when(total > 0, round_half_even(passes / total * F.lit(100.0), 1)).otherwise(F.lit(0.0))
+    pct = F.when(total > 0, round_half_even(passes * F.lit(100.0) / total, 1)).otherwise(F.lit(0.0))
     return joined.select(
         "qc_column", "row_rank", "visit", "visit_rank",
         passes.alias("passes"), total.alias("total"), pct.alias("pct"),

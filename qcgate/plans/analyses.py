@@ -36,8 +36,8 @@ class ExploreViews:
 def explore_analysis(study: Study, column: str, value, out_dir: str | None = None) -> ExploreViews:
     """Preview, distinct values of a column, rows equal to a value with their count, numeric summary.
 
-    All on raw values. With ``out_dir``, the distinct values and the matching
-    rows are written as tables there.
+    All on raw values. With ``out_dir``, the preview, the distinct values, the
+    matching rows and their count are written as tables there.
     """
     preview = explore.preview(study).collect()
     distinct = explore.distinct_values(study, column)
@@ -45,6 +45,8 @@ def explore_analysis(study: Study, column: str, value, out_dir: str | None = Non
     if out_dir:
         write_report(distinct, out_dir, "distinct_values")
         count = write_report(matches, out_dir, "matching_rows")
+        write_report(explore.preview(study), out_dir, "preview")
+        write_report(study.source.sparkSession.createDataFrame([(count,)], "n_rows bigint"), out_dir, "match_count")
     else:
         count = explore.count_matches(study, column, value).first()["n_rows"]
     return ExploreViews(preview, distinct, matches, count, explore.describe_numeric(study))
@@ -80,13 +82,22 @@ def outlier_analysis(study: Study, out_dir: str | None = None) -> DataFrame:
     return summary
 
 
-def distribution_analysis(study: Study, out_dir: str | None = None, approx: bool = False) -> DataFrame:
-    """Box numbers per measure and visit; dot positions and measure ranges written beside them."""
+def distribution_analysis(
+    study: Study,
+    out_dir: str | None = None,
+    approx: bool = False,
+    visits: list[str] | None = None,
+    measures: list[str] | None = None,
+) -> DataFrame:
+    """Box numbers per measure and visit; dot positions and measure ranges written beside them.
+
+    ``visits`` (in the order of the boxes) and ``measures`` replace the defaults.
+    """
     study.require_visit()
-    boxes = distribution.box_stats(study, approx=approx)
+    boxes = distribution.box_stats(study, visits, approx, measures)
     if out_dir:
-        write_report(distribution.distribution_points(study), out_dir, POINTS_TABLE)
-        write_report(distribution.measure_ranges(study), out_dir, RANGES_TABLE)
+        write_report(distribution.distribution_points(study, visits, measures), out_dir, POINTS_TABLE)
+        write_report(distribution.measure_ranges(study, visits, measures), out_dir, RANGES_TABLE)
     return boxes
 
 

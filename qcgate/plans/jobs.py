@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from qcgate.operators import catalog, distribution, explore, rates, reshape, stats, visits
 from qcgate.plans import analyses
 from qcgate.sources.reports import new_run_dir
-from qcgate.sources.tables import LEGACY_RESULTS, RESULTS, load_results
+from qcgate.sources.tables import LEGACY_RESULTS, RESULTS, load_csv, load_results
 from qcgate.study import Study
 
 # The explore view's default row filter: raw visit equal to this value.
 EXPLORE_COLUMN = "visit"
 EXPLORE_VALUE = "Screening"
+# Measures and visits of the job on a chosen selection, in the order of its boxes.
+CHOSEN_MEASURES = ["mrorres_wllwbv", "mrorres_hlrhv"]
+CHOSEN_VISITS = ["Week80", "Week52", "Sfu1"]
 
 
 def _study(spark: SparkSession, data_dir: str) -> Study:
@@ -203,3 +206,17 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoint report pivoted wide, one row per measure, as saved under MRORRES_Stats_QC_Pass."""
     return stats.endpoint_wide(_study(spark, data_dir))
+
+
+def selected_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution job for chosen measures and visits."""
+    out = new_run_dir(spark, "selected")
+    return analyses.distribution_analysis(_study(spark, data_dir), out, visits=CHOSEN_VISITS, measures=CHOSEN_MEASURES)
+
+
+def csv_export_analysis(spark: SparkSession, path: str) -> DataFrame:
+    """Endpoint statistics of a CSV export, given by the path of its file or folder."""
+    study = load_csv(spark, path)
+    study.require_visit()
+    study.require_gate_flag()
+    return stats.endpoint_stats(study)

@@ -11,11 +11,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Reports, stream progress and lineage cuts go under it, so they survive the
-    loss of any executor. Without that setting the session's warehouse folder
-    is used.
+    loss of any executor. A session on one machine may do without the setting
+    and then uses its warehouse folder.
     """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not d:
         d = spark.conf.get("spark.sql.warehouse.dir") + "/qcgate"
     return d.rstrip("/")

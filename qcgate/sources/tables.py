@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qcgate.config import DEFAULT, StudyConfig
-from qcgate.study import Study
+from qcgate.sources.uploads import MISSING_TOKENS, column_facts, header_names, inferred_type
+from qcgate.study import Study, qcol
 
 # Tables of a results folder, each one Parquet file or folder named <table>.parquet.
 RESULTS = "mri_results"
@@ -22,31 +25,20 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str, row_id: str | None = None) -> DataFrame:
     """One table of a results folder; Parquet scans prune columns and push filters down.
 
-    A table stored in fewer splits than the cluster has cores (one small file
-    with one row group, say) is spread round-robin so every core shares the
-    per-row cleaning; large tables already arrive in many splits and are left
-    as they are. ``row_id`` adds a column numbering rows in file order.
+    ``row_id`` adds a column numbering rows in file order. The session setting
+    ``spark.qcgate.minPartitions`` spreads tables stored in fewer splits over that
+    many tasks, at the price of a shuffle; by default tables stay as they are.
     """
     df = spark.read.parquet(table_path(data_dir, table))
     if row_id is not None:
         # File order is taken at the scan, before rows are spread.
         df = df.withColumn(row_id, F.monotonically_increasing_id())
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    wanted = int(spark.conf.get("spark.qcgate.minPartitions", "0"))
+    if wanted and df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
     return df
 
 
-# Column facts of tables already profiled in this process, keyed by the exact
-# files read and the settings that shape the profile. Only per-column metadata
-# is kept (a few numbers and labels per column), never rows.
-_PROFILES: dict[tuple, tuple] = {}
-
-
-def _profile_key(df: DataFrame, config: StudyConfig, order: str | None) -> tuple:
-    return (tuple(sorted(df.inputFiles())), tuple(df.schema.fieldNames()), config, order)
-
-
 def load_results(
     spark: SparkSession,
     data_dir: str,
@@ -57,19 +49,29 @@ def load_results(
     """A results table as a Study: filler and all-null columns dropped, roles profiled.
 
     ``order`` is the column giving input order; None takes file order at the scan
-    (for exports without a record number). The profiling scan runs once per
-    table and process: later analyses of the same files reuse its facts.
+    (for exports without a record number). Column roles are profiled when an
+    analysis first asks for them; callers with several analyses keep the Study.
     """
     columns = spark.read.parquet(table_path(data_dir, table)).columns
     if order is None or order not in columns:
-        df = read_table(spark, data_dir, table, row_id=ROW_ID)
-        study = Study(df, config=config, order=ROW_ID, order_is_data=False)
-    else:
-        df = read_table(spark, data_dir, table)
-        study = Study(df, config=config, order=order)
-    key = _profile_key(df, config, order)
-    if key in _PROFILES:
-        study.adopt_profile(_PROFILES[key])
-    else:
-        _PROFILES[key] = study.profile_facts()
-    return study
+        return Study(read_table(spark, data_dir, table, row_id=ROW_ID), config=config, order=ROW_ID, order_is_data=False)
+    return Study(read_table(spark, data_dir, table), config=config, order=order)
+
+
+def load_csv(spark: SparkSession, path: str, config: StudyConfig = DEFAULT, order: str | None = "recordid") -> Study:
+    """A CSV export as a Study; ``path`` names one file or a folder of files with the same header.
+
+    Quoted fields of any length may hold commas, doubled quotes and line breaks.
+    Words for missing values become null, and each column gets the type that all
+    its values allow: bigint without gaps, double, boolean without gaps, or text.
+    """
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', maxColumns=100_000)
+    names = header_names(["" if re.fullmatch(r"_c[0-9]+", c) else c for c in raw.columns])
+    text = raw.toDF(*names)
+    text = text.select(*[F.when(~qcol(c).isin(*MISSING_TOKENS), qcol(c)).alias(c) for c in names])
+    facts = [F.struct(*column_facts(qcol(c))).alias(f"c{i}") for i, c in enumerate(names)]
+    types = text.agg(*facts).select(*[inferred_type(lambda f, i=i: F.col(f"c{i}.{f}")).alias(f"c{i}") for i in range(len(names))]).first()
+    typed = text.select(*[F.trim(qcol(c)).cast(t).alias(c) if t != "string" else qcol(c) for c, t in zip(names, types)])
+    if order is None or order not in names:
+        return Study(typed.withColumn(ROW_ID, F.monotonically_increasing_id()), config=config, order=ROW_ID, order_is_data=False)
+    return Study(typed, config=config, order=order)

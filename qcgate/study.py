@@ -282,14 +282,6 @@ class Study:
         row = self.named.agg(*[F.count(self.value_expr(m)).alias(f"n{i}") for i, m in enumerate(measures)]).first()
         return {m: int(row[f"n{i}"]) for i, m in enumerate(measures)}
 
-    def profile_facts(self) -> tuple:
-        """The per-column facts of the profiling scan, to share with another Study of the same table."""
-        return self._scan_profile
-
-    def adopt_profile(self, facts: tuple) -> None:
-        """Use facts profiled earlier over the very same table instead of scanning again."""
-        self.__dict__["_scan_profile"] = facts
-
     @staticmethod
     def _visit_index(fields, visit) -> int:
         for i, f in enumerate(fields):
