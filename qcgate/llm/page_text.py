@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qcgate.llm.storage import stored
 from qcgate.llm.url_filter import url_parts
 
 _TOKEN = re.compile(
@@ -177,7 +178,8 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     counts = found.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
     totals = rows.groupBy("host").agg(F.count("*").alias("pages"))
     common = counts.where(F.col("n") >= settings.pages).join(totals, "host").where(F.col("n") >= settings.share * F.col("pages"))
-    templates = common.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    # Written first, so that Spark knows the size and joins a small table without shuffling the pages.
+    templates = stored(common.groupBy("host").agg(F.collect_list("hash").alias("template")))
     judged = rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
     return judged.mapInArrow(_texts, "page_id long, url string, text string, n_chars long")
 

@@ -125,7 +125,9 @@ def revealing_terms(found: DataFrame, settings: DisclosureSettings) -> DataFrame
     known = F.log(total / F.col("n_entity"))
     gain = F.log(F.least(F.col("together") / F.col("n_term"), F.lit(1.0)) * total / F.col("n_entity"))
     scored = joint.join(common, "term").join(entities, "entity").where((known > 0) & (gain >= settings.reveals * known))
-    return hits.join(scored.select("term").distinct(), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("pii_terms"))
+    found = hits.join(scored.select("term").distinct(), "term").groupBy("doc_id")
+    # Written first, so that Spark knows the size and joins a small table without shuffling the texts.
+    return stored(found.agg(F.sort_array(F.collect_set("term")).alias("pii_terms")))
 
 
 def find_personal_data(documents: DataFrame, settings: DisclosureSettings = DisclosureSettings()) -> DataFrame:
