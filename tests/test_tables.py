@@ -122,8 +122,10 @@ def test_jitter_law_and_repeatability(study):
     d = np.array([r["x"] - r["position"] for r in rows])
     assert abs(d.mean()) < 0.01
     assert abs(d.std() - 0.08) < 0.008
-    again = {(r["recordid"], r["measure_column"]): r["x"] for r in distribution.distribution_points(study.on(study.source.repartition(3))).collect()}
-    assert all(again[(r["recordid"], r["measure_column"])] == r["x"] for r in rows[:200])
+    # Copies of a record have draws of their own, so whole lists are compared.
+    listed = lambda found: sorted((r["recordid"], r["measure_column"], r["x"]) for r in found)
+    again = distribution.distribution_points(study.on(study.source.repartition(3))).collect()
+    assert listed(again) == listed(rows)
 
 
 def test_legacy_layout(spark, data_root):
