@@ -83,7 +83,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class TermMatrix:
-    """Which terms occur in which documents, for the classifier of texts."""
+    """Which terms occur in which documents, for the classifier of texts.
+
+    A term counts by its rarity, so that a few telling words outweigh many common ones.
+    """
 
     def __init__(self, rows: list[np.ndarray], min_documents: int):
         terms = np.concatenate(rows)
@@ -93,12 +96,13 @@ class TermMatrix:
         place[self.kept] = np.arange(len(self.kept))
         known = place[terms] >= 0
         self.term, self.document, self.shape = place[terms[known]], document[known], (len(rows), len(self.kept))
+        self.rarity = np.log(len(rows) / np.bincount(self.term, minlength=len(self.kept)))
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.document, weights[self.term], minlength=self.shape[0])
+        return np.bincount(self.document, (weights * self.rarity)[self.term], minlength=self.shape[0])
 
     def back(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.term, errors[self.document], minlength=self.shape[1])
+        return np.bincount(self.term, errors[self.document], minlength=self.shape[1]) * self.rarity
 
 
 class DenseMatrix:
@@ -118,15 +122,18 @@ def _chance(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def fit_logistic(x, target: np.ndarray, weight: np.ndarray, start: np.ndarray | None = None, steps: int = 80, decay: float = 1e-3):
-    """Weights and offset of a logistic classifier, by gradient steps of adaptive size."""
-    fit = np.zeros(x.shape[1] + 1) if start is None else start.copy()
+def fit_logistic(x, target: np.ndarray, weight: np.ndarray, steps: int = 160, decay: float = 10.0):
+    """Weights and offset of a logistic classifier, by adaptive gradient steps that shrink to zero.
+
+    `decay` is the strength of the squared penalty on the weights.
+    """
+    fit = np.zeros(x.shape[1] + 1)
     speed, power, total = np.zeros_like(fit), np.zeros_like(fit), max(1.0, weight.sum())
     for step in range(1, steps + 1):
         error = weight * (target - _chance(x @ fit[:-1] + fit[-1])) / total
-        slope = np.append(x.back(error), error.sum()) - decay * np.append(fit[:-1], 0) / np.sqrt(total)
+        slope = np.append(x.back(error), error.sum()) - decay * np.append(fit[:-1], 0) / total
         speed, power = 0.9 * speed + 0.1 * slope, 0.99 * power + 0.01 * slope**2
-        fit += 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.99**step)) + 1e-9)
+        fit += 0.1 * (1 - (step - 1) / steps) * (speed / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.99**step)) + 1e-9)
     return fit
 
 
@@ -164,10 +171,10 @@ def co_train(good: np.ndarray, held: np.ndarray, terms: list[np.ndarray], meta:
         sample = DenseMatrix(np.stack([c[test] for c in columns], 1))
         return fit_logistic(sample, good[test].astype(float), np.ones(test.sum()), steps=300, decay=0)
 
-    for turn in range(settings.rounds):
+    for _ in range(settings.rounds):
         scores = []
         for k, view in enumerate(views):
-            fits[k] = fit_logistic(view, targets[k], weights[k], fits[k], steps=80 if turn == 0 else 30)
+            fits[k] = fit_logistic(view, targets[k], weights[k])
             scores.append(view @ fits[k][:-1] + fits[k][-1])
             scales[k] = calibrated([scores[k]])
         for k in (0, 1):
@@ -175,7 +182,7 @@ def co_train(good: np.ndarray, held: np.ndarray, terms: list[np.ndarray], meta:
             sure = (good < 0) & (np.abs(chance - 0.5) >= settings.sure - 0.5)
             targets[1 - k][sure], weights[1 - k][sure] = chance[sure] > 0.5, 0.5
     all_terms = np.zeros(TERM_IDS)
-    all_terms[views[0].kept] = fits[0][:-1]
+    all_terms[views[0].kept] = fits[0][:-1] * views[0].rarity
     return QualityModel(all_terms, all_terms != 0, fits[0][-1], fits[1], scales, calibrated(scores))
 
 
