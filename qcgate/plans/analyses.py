@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from qcgate.operators import distribution, explore, rates, stats
-from qcgate.sources.reports import write_report
+from qcgate.sources.reports import read_report, write_report
 from qcgate.study import Study
 
 PASS_RATE_SHEET = "QC_PassRate"
@@ -79,6 +79,7 @@ def outlier_analysis(study: Study, out_dir: str | None = None) -> DataFrame:
     if out_dir:
         write_report(summary, out_dir, OUTLIER_SUMMARY_SHEET)
         write_report(stats.outlier_details(study).drop(study.order), out_dir, OUTLIER_DETAILS_SHEET)
+        summary = read_report(summary.sparkSession, out_dir, OUTLIER_SUMMARY_SHEET)
     return summary
 
 

@@ -29,13 +29,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_report(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") -> int:
-    """Write one result table under ``out_dir/name``, replacing an earlier copy; return its rows.
+    """Write one result table under ``out_dir/name`` and return its number of rows.
 
-    Header text is kept as column names (spaces and symbols included). The row
+    A path that exists is never replaced: Spark refuses the write. Header text is kept as column names (spaces and symbols included). The row
     count is read back from the written files, not recomputed.
     """
     path = f"{out_dir.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
@@ -43,3 +43,8 @@ def write_report(df: DataFrame, out_dir: str, name: str, fmt: str = "parquet") -
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path).count()
+
+
+def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A result table written as Parquet by ``write_report``, so that it isn't computed again."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")

@@ -1,7 +1,10 @@
-"""Report tables written and read back: names, columns, empty tables, rewriting."""
+"""Report tables written and read back: names, columns, empty tables, paths in use."""
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from fixtures import f1
 from qcgate.plans import analyses
 from qcgate.study import Study
@@ -19,8 +22,18 @@ def test_write_reports_round_trip(spark):
     assert details.columns == ["VISIT", "measure_column", "Measure", "SUBJID", "Value", "Mean", "SD", "Lower_Limit", "Upper_Limit"]
     rates = spark.read.parquet(f"{out}/QC_PassRate")
     assert rates.columns[0] == "QC Column" and "_row_id" not in rates.columns
-    again = {r["report"]: r["row_count"] for r in analyses.write_reports(study, out).collect()}
-    assert again == counts
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        analyses.write_reports(study, out)
+    assert spark.read.parquet(f"{out}/QC_PassRate").count() == 4
+
+
+def test_outlier_job_returns_what_it_wrote(spark):
+    study = Study(f1(spark), order="_row_id", order_is_data=False)
+    computed = analyses.outlier_analysis(study)
+    returned = analyses.outlier_analysis(study, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert returned.columns == computed.columns
+    assert sorted(returned.collect(), key=str) == sorted(computed.collect(), key=str)
+    assert returned.inputFiles()[0].split("/")[-2] == "Outlier_Summary_Stats"
 
 
 def test_explore_views_are_written(spark):
