@@ -114,7 +114,7 @@ def hash_subtrees(root: Element) -> list[Element]:
 
 
 def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
-    """Text of the tree without template subtrees, one line per block."""
+    """Text of the tree without template subtrees; an empty line stands between blocks."""
     blocks: list[list[str]] = [[]]
     waiting: list = [(root, False)]
     while waiting:
@@ -141,7 +141,7 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
             waiting.append((None, inside))
         waiting += [(c, inside) for c in reversed(node.children)]
     lines = (" ".join("".join(b).split()) for b in blocks)
-    return "\n".join(x for x in lines if x)
+    return "\n\n".join(x for x in lines if x)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,9 +166,9 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars.
 
-    `pages` has page_id, url and html; other columns are ignored. Blocks are in page order, one
-    line each, with white space inside a block turned into single spaces and character
-    references decoded. Null and empty pages, and pages without article text, have an empty
+    `pages` has page_id, url and html; other columns are ignored. Blocks are in page order,
+    two line feeds apart, with white space inside a block turned into single spaces and
+    character references decoded. Null and empty pages, and pages without article text, have an empty
     text. Pages without a host form a site of their own. A host's template has at most
     (subtrees per page / share) entries, however many pages it has.
     """

@@ -92,7 +92,7 @@ def test_template_is_removed_from_pages(spark):
     page = "<head><title>t</title></head><body><nav>menu</nav><div><p>Follow us &amp; more</p></div><article><h1>T{0}</h1><p>a  b{0}<p>c<br>d{0} &lt;e</article><footer>f</footer>"
     rows = [(i, "http://a.org/", page.format(i)) for i in range(20)] + [(50, None, None), (51, "x", "plain <b>text</b>")]
     found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "T3\na b3\nc d3 <e" and found[50] == "" and found[51] == "plain text"
+    assert found[3] == "T3\n\na b3\n\nc d3 <e" and found[50] == "" and found[51] == "plain text"
 
 
 def test_line_labels_and_base_figures(spark):
