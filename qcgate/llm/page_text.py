@@ -1,8 +1,8 @@
 """Main text of web pages, after removing what a site repeats on its pages.
 
-Every element's subtree is hashed, and Spark counts on how many pages of a host each hash
-occurs. Subtrees that recur on many pages of their host are the site's template and are deleted,
-together with elements that are by nature no article text. What is left gives the text.
+Every subtree outside the article is hashed, and Spark counts on how many pages of a host each
+hash occurs. Subtrees that recur on many pages of their host are the site's template and are
+deleted, together with elements that are by nature no article text. What is left gives the text.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ _BLOCKS = frozenset(
 )
 #: Elements that never hold article text.
 _DROPPED = frozenset("head nav footer aside form button select option svg canvas audio video object dialog menu".split())
+#: Elements that mark the article.
+_ARTICLE = frozenset(("article", "main"))
 #: Elements that hold the article and are never deleted as a whole.
-_FRAME = frozenset(("html", "body", "article", "main"))
+_FRAME = _ARTICLE | {"html", "body"}
+#: Stands in every page's list of hashes, so that its count is the number of pages.
+_PAGE = 0
 #: Words in class, id or role that mark menus, notices, adverts, sidebars and comments.
 _MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|masthead|menu|modal|nav|navbar|navigation|"
@@ -48,7 +52,11 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A subtree is template when it is on `share` of its host's pages, and on `pages` of them at least."""
+    """A subtree is template when it is on `share` of its host's pages, and on `pages` of them at least.
+
+    Pages without an article or main element count once per distinct text, so that copies of a
+    page don't make its text a template.
+    """
 
     share: float = 0.5
     pages: int = 10
@@ -56,12 +64,13 @@ class TemplateSettings:
 
 @dataclass
 class Element:
-    """An element with its children in order: elements, or text."""
+    """An element with its children in order: elements, or text. `holds_article`: an article or main is below it."""
 
     tag: str
     names: str = ""
     children: list = field(default_factory=list)
     hash: int = 0
+    holds_article: bool = False
 
 
 def parse(source: str) -> Element:
@@ -93,6 +102,11 @@ def parse(source: str) -> Element:
                 break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["rest"])) if token["rest"] else ""
         element = Element(tag, names)
+        if tag in _ARTICLE:
+            for above in reversed(path):
+                if above.holds_article:
+                    break
+                above.holds_article = True
         path[-1].children.append(element)
         if tag not in _VOID and not token["rest"].endswith("/"):
             path.append(element)
@@ -125,7 +139,7 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
         if node is None:
             blocks.append([])
             continue
-        repeated = node.hash in template and node.tag not in _FRAME
+        repeated = node.hash in template and not (inside or node.tag in _FRAME or node.holds_article)
         if node.tag in _DROPPED or repeated or (node.tag == "header" and not inside):
             blocks.append([])
             continue
@@ -135,7 +149,7 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
         if node.tag == "br":
             blocks[-1].append(" ")
             continue
-        inside = inside or node.tag in ("article", "main")
+        inside = inside or node.tag in _ARTICLE
         if node.tag in _BLOCKS:
             blocks.append([])
             waiting.append((None, inside))
@@ -144,10 +158,28 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
     return "\n\n".join(x for x in lines if x)
 
 
+def _outside_article(root: Element) -> set[int]:
+    """Hashes of the subtrees that neither hold an article nor are part of one."""
+    hashes, waiting = set(), [root]
+    while waiting:
+        element = waiting.pop()
+        if element.tag not in _ARTICLE:
+            if element.children and not element.holds_article:
+                hashes.add(element.hash)
+            waiting += [c for c in element.children if isinstance(c, Element)]
+    return hashes
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [list({e.hash for e in hash_subtrees(parse(h or "")) if e.children}) for h in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(hashes, pa.list_(pa.int64()))], ["host", "hashes"])
+        hashes, contents = [], []
+        for source in batch.column("html").to_pylist():
+            root = parse(source or "")
+            hash_subtrees(root)
+            hashes.append([_PAGE, *(_outside_article(root) - {_PAGE})])
+            contents.append(None if root.holds_article else xxhash.xxh64_intdigest(main_text(root, set())) - (1 << 63))
+        columns = [batch.column("host"), pa.array(hashes, pa.list_(pa.int64())), pa.array(contents, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "hashes", "content"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,10 +206,13 @@ def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSet
     """
     host = url_parts(F.col("url").cast("string"))[0]
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-    found = rows.select("host", "html").mapInArrow(_subtrees, "host string, hashes array<long>")
-    counts = found.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
-    totals = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    common = counts.where(F.col("n") >= settings.pages).join(totals, "host").where(F.col("n") >= settings.share * F.col("pages"))
+    found = rows.select("host", "html").mapInArrow(_subtrees, "host string, hashes array<long>, content long")
+    # Pages with an article have a null content and count one by one.
+    pages = F.count_if(F.col("content").isNull()) + F.count_distinct("content")
+    counts = found.select("host", "content", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(pages.alias("n"))
+    counts = stored(counts.where(F.col("n") >= settings.pages))
+    totals = counts.where(F.col("hash") == _PAGE).select("host", F.col("n").alias("pages"))
+    common = counts.where(F.col("hash") != _PAGE).join(totals, "host").where(F.col("n") >= settings.share * F.col("pages"))
     # Written first, so that Spark knows the size and joins a small table without shuffling the pages.
     templates = stored(common.groupBy("host").agg(F.collect_list("hash").alias("template")))
     judged = rows.join(templates, "host", "left").select("page_id", "url", "html", "template")

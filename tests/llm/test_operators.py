@@ -95,6 +95,14 @@ def test_template_is_removed_from_pages(spark):
     assert found[3] == "T3\n\na b3\n\nc d3 <e" and found[50] == "" and found[51] == "plain text"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div><p>Follow us</p></div>{0}</body>"
+    article, plain = "<article><h1>Moon</h1><p>It rose.</p></article>", "<h1>Moon</h1><p>It rose.</p>"
+    rows = [(100 * k + i, f"http://{k}.org/", page.format(copy if i < 20 else f"{kind}Day {i}</{kind[1:]}")) for k, copy, kind in ((1, article, "<article>"), (2, plain, "<p>")) for i in range(35)]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[103] == found[203] == "Moon\n\nIt rose." and found[130] == found[230] == "Day 30"
+
+
 def test_line_labels_and_base_figures(spark):
     draw = random.Random(4)
     line = lambda: " ".join(draw.choices(["river", "stones", "quiet", "under", "light", "walks", "green", "they", "and"], k=9)) + "."
