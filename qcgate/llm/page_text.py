@@ -31,7 +31,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that never hold article text.
+#: Elements without article text, unless they wrap the article.
 _DROPPED = frozenset("head nav footer aside form button select option svg canvas audio video object dialog menu".split())
 #: Elements that mark the article.
 _ARTICLE = frozenset(("article", "main"))
@@ -64,13 +64,17 @@ class TemplateSettings:
 
 @dataclass
 class Element:
-    """An element with its children in order: elements, or text. `holds_article`: an article or main is below it."""
+    """An element with its children in order: elements, or text.
+
+    `holds_article`: an article or main is below it; `holds_title`: an h1 is.
+    """
 
     tag: str
     names: str = ""
     children: list = field(default_factory=list)
     hash: int = 0
     holds_article: bool = False
+    holds_title: bool = False
 
 
 def parse(source: str) -> Element:
@@ -102,11 +106,11 @@ def parse(source: str) -> Element:
                 break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["rest"])) if token["rest"] else ""
         element = Element(tag, names)
-        if tag in _ARTICLE:
-            for above in reversed(path):
-                if above.holds_article:
-                    break
-                above.holds_article = True
+        holds = "holds_article" if tag in _ARTICLE else "holds_title" if tag == "h1" else None
+        for above in reversed(path) if holds else ():
+            if getattr(above, holds):
+                break
+            setattr(above, holds, True)
         path[-1].children.append(element)
         if tag not in _VOID and not token["rest"].endswith("/"):
             path.append(element)
@@ -139,13 +143,14 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
         if node is None:
             blocks.append([])
             continue
-        repeated = node.hash in template and not (inside or node.tag in _FRAME or node.holds_article)
-        if node.tag in _DROPPED or repeated or (node.tag == "header" and not inside):
-            blocks.append([])
-            continue
-        if node.names and node.tag not in _FRAME and _MARKS.search(node.names):
-            blocks.append([])
-            continue
+        if node.tag not in _FRAME and not node.holds_article:
+            # Without an article element, a form or marked element around the page's title wraps the page.
+            wraps = node.holds_title and not root.holds_article
+            dropped = node.tag in _DROPPED and not (wraps and node.tag == "form")
+            marked = node.names and not wraps and _MARKS.search(node.names)
+            if dropped or marked or (not inside and (node.tag == "header" or node.hash in template)):
+                blocks.append([])
+                continue
         if node.tag == "br":
             blocks[-1].append(" ")
             continue

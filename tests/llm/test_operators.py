@@ -103,6 +103,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found[103] == found[203] == "Moon\n\nIt rose." and found[130] == found[230] == "Day 30"
 
 
+def test_wrappers_of_the_article_are_kept():
+    text = lambda page: page_text.main_text(page_text.parse(page), set())
+    article = "<article><p>It rose.</p></article><div class='sidebar'>Latest</div><nav>Menu</nav>"
+    assert text(f"<div class='layout has-sidebar'>{article}</div>") == text(f"<form id=page>{article}<button>Go</button></form>") == "It rose."
+    assert text("<form><h1>Moon</h1><p>It rose.</p><select><option>en</select></form>") == "Moon\n\nIt rose."
+    assert text("<p>It rose.</p><form>Your name</form><div class='comments'><p>First!</p></div>") == "It rose."
+
+
 def test_line_labels_and_base_figures(spark):
     draw = random.Random(4)
     line = lambda: " ".join(draw.choices(["river", "stones", "quiet", "under", "light", "walks", "green", "they", "and"], k=9)) + "."
