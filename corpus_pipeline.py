@@ -13,21 +13,27 @@ from qcgate.llm.decontamination import remove_contaminated
 from qcgate.llm.mixing import interleave
 from qcgate.llm.near_duplicates import near_duplicate_groups
 from qcgate.llm.personal_data import sanitise
-from qcgate.llm.quality_classifier import score_quality, train_quality_model
+from qcgate.llm.quality_classifier import keep_good, train_quality_model
 from qcgate.llm.storage import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained quality classifier rejects."""
     model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    kept = score_quality(docs, model).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    return keep_good(docs, model)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by a key of their own, so that missing and repeated ids cost no document.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from qcgate.llm.layout import find_lines, text_features
 from qcgate.llm.words import ALPHANUMERIC, find_words, hash_word
@@ -219,7 +220,13 @@ def score_quality(documents: DataFrame, model: QualityModel | None, settings: Co
     A document is kept with a combined score of at least the threshold. Null texts and texts
     without a word have a score of 0. Without a model all other documents have a score of 1.
     """
+    return _scored(documents.select(*_inputs(documents)), model, settings, ["doc_id"])
+
+
+def _scored(inputs: DataFrame, model: QualityModel | None, settings: CoTrainingSettings, carried: list[str]) -> DataFrame:
+    """Scores and verdict of every row, behind the columns that are carried along."""
     threshold = settings.threshold
+    names = [*carried, "text_score", "metadata_score", "score", "kept"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,10 +234,18 @@ def score_quality(documents: DataFrame, model: QualityModel | None, settings: Co
                 scores = model.score(batch) if model else np.ones((3, batch.num_rows))
                 columns = [pa.array(s) for s in scores * np.array([len((t or "").strip()) > 0 for t in batch.column("text").to_pylist()])]
                 kept = pa.array(columns[2].to_numpy() >= threshold)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, kept], ["doc_id", "text_score", "metadata_score", "score", "kept"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *columns, kept], names)
+
+    schema = StructType([inputs.schema[c] for c in carried])
+    for name in names[len(carried) :]:
+        schema = schema.add(name, "boolean" if name == "kept" else "double")
+    return inputs.mapInArrow(score, schema)
+
 
-    schema = "doc_id long, text_score double, metadata_score double, score double, kept boolean"
-    return documents.select(*_inputs(documents)).mapInArrow(score, schema)
+def keep_good(documents: DataFrame, model: QualityModel | None, settings: CoTrainingSettings = CoTrainingSettings()) -> DataFrame:
+    """The documents that `score_quality` keeps, with all their columns and repeated rows; each row is judged by itself."""
+    row = F.struct(*(F.col(c) for c in documents.columns)).alias("row")
+    return _scored(documents.select(*_inputs(documents), row), model, settings, ["row"]).where("kept").select("row.*")
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
