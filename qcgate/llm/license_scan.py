@@ -1,8 +1,8 @@
 """Find licence notices in texts with a positional index of rare words.
 
-The corpus says how rare each word of the licence notices is. In a text, its rarest notice
-words are looked up in the notices; words that stand at the same distance from each other as in
-a notice point to one place where it would begin. A notice counts as found when enough of its
+The corpus says how rare each word of the licence notices is. Of every notice, the rarest words
+that a text holds are looked up in it; words that stand at the same distance from each other as
+in the notice point to one place where it would begin. A notice counts as found when enough of its
 words are in place there and its key phrases stand nearby.
 """
 
@@ -23,20 +23,19 @@ from qcgate.llm.words import ALPHANUMERIC, Words, find_words, hash_word
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """`rare_words` different words of a text are looked up, from the rarest on; a word in more than
-    `common` of all texts isn't. `agree` of them must point to one place, give or take `slack`
-    words, where at least `found` of the notice's words stand.
+    """`rare_words` different words of each notice are looked up in a text, from the rarest on.
+    `agree` of them must point to one place, give or take `slack` words, where at least `found`
+    of the notice's words stand.
     """
 
     rare_words: int = 12
-    common: float = 0.05
     agree: int = 3
     slack: int = 3
     found: float = 0.6
 
 
 class NoticeIndex:
-    """Postings of all notice words: notice and position."""
+    """The words of all notices, and their positions in each."""
 
     def __init__(self, templates=TEMPLATES, phrases=PHRASES):
         code = lambda text: np.array([hash_word(w) for w in text.split()], np.uint64)
@@ -45,10 +44,7 @@ class NoticeIndex:
         self.keys = [[code(k) for k in t[2]] for t in templates]
         self.phrases = [(code(p), label) for p, label in phrases]
         self.vocabulary = np.unique(np.concatenate(self.notices))
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        for number, notice in enumerate(self.notices):
-            for place, word in enumerate(notice):
-                self.postings.setdefault(int(word), []).append((number, place))
+        self.places = [{int(np.searchsorted(self.vocabulary, w)): np.flatnonzero(n == w) for w in np.unique(n)} for n in self.notices]
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word in the vocabulary, or -1."""
@@ -64,28 +60,28 @@ def find_phrase(hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
-def match_notices(hashes: np.ndarray, index: NoticeIndex, rarity: np.ndarray, settings: ScanSettings) -> dict[str, float]:
-    """Labels of the notices in one text, with the share of their words that are in place."""
+def match_notices(hashes: np.ndarray, candidates: list[int], index: NoticeIndex, rarity: np.ndarray, settings: ScanSettings) -> dict[str, float]:
+    """Labels of those `candidates` that one text holds, with the share of their words that are in place."""
     numbers = index.known(hashes)
     places = np.flatnonzero(numbers >= 0)
-    rare = [n for n in np.unique(numbers[places]) if rarity[n] > 0]
-    rare = sorted(rare, key=lambda n: (-rarity[n], n))[: settings.rare_words]
-    votes: dict[tuple[int, int], set[int]] = {}
-    for place in places[np.isin(numbers[places], rare)]:
-        for notice, at in index.postings[int(hashes[place])]:
-            votes.setdefault((notice, (int(place) - at) // (settings.slack + 1)), set()).add(int(numbers[place]))
+    places = places[np.argsort(numbers[places], kind="stable")]
+    present, starts = np.unique(numbers[places], return_index=True)
+    at = dict(zip(present.tolist(), np.split(places, starts[1:]), strict=True))
     found: dict[str, float] = {}
-    for notice, step in votes:
-        agree = votes[notice, step] | votes.get((notice, step + 1), set())
-        if len(agree) < min(settings.agree, len(set(index.notices[notice]))):
-            continue
-        start = max(0, step * (settings.slack + 1) - settings.slack)
-        part = hashes[start : start + len(index.notices[notice]) + 4 * settings.slack]
-        words = Counter(index.notices[notice].tolist())
-        share = (words & Counter(part.tolist())).total() / words.total()
-        label = index.labels[notice]
-        if share >= max(settings.found, found.get(label, 0)) and all(len(find_phrase(part, k)) for k in index.keys[notice]):
-            found[label] = share
+    for number in candidates:
+        notice, label, positions = index.notices[number], index.labels[number], index.places[number]
+        rare = sorted((w for w in positions if w in at), key=lambda w: (-rarity[w], w))[: settings.rare_words]
+        steps = [np.unique((at[w][:, None] - positions[w]) // (settings.slack + 1)) for w in rare]
+        # A word also counts for the step before its own, once.
+        votes = np.concatenate([np.union1d(s, s - 1) for s in steps])
+        begins, agree = np.unique(votes, return_counts=True)
+        words = Counter(notice.tolist())
+        for step in begins[agree >= min(settings.agree, len(positions))].tolist():
+            start = max(0, step * (settings.slack + 1) - settings.slack)
+            part = hashes[start : start + len(notice) + 4 * settings.slack]
+            share = (words & Counter(part.tolist())).total() / words.total()
+            if share >= max(settings.found, found.get(label, 0)) and all(len(find_phrase(part, k)) for k in index.keys[number]):
+                found[label] = share
     return found
 
 
@@ -102,33 +98,35 @@ def _document_counts(batches: Iterator[pa.RecordBatch], index: NoticeIndex) -> I
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["word", "n"])
 
 
-def word_rarity(texts: DataFrame, index: NoticeIndex, settings: ScanSettings) -> np.ndarray:
-    """Inverse document frequency of the notice words over all texts; 0 for words that are too common."""
+def word_rarity(texts: DataFrame, index: NoticeIndex) -> np.ndarray:
+    """Inverse document frequency of the notice words over all texts."""
     counts = texts.select("text").mapInArrow(lambda it: _document_counts(it, index), "word long, n long")
     counts = dict(counts.groupBy("word").agg(F.sum("n")).collect())
     total = counts.pop(len(index.vocabulary), 0)
     share = np.array([counts.get(i, 0) for i in range(len(index.vocabulary))]) / max(1, total)
-    small = settings.common * total < 1
-    return np.where((share <= settings.common) | small, -np.log(np.maximum(share, 0.5 / max(1, total))) + 1e-9, 0)
+    return -np.log(np.maximum(share, 0.5 / max(1, total)))
 
 
 def _scan(words: Words, index: NoticeIndex, rarity: np.ndarray, settings: ScanSettings) -> Iterator[tuple]:
     bounds = words.bounds()
-    numbers = index.known(words.hash)
-    rare = (numbers >= 0) & (rarity[numbers] > 0)
-    likely = np.bincount(words.text[rare], minlength=words.n_texts) >= settings.agree
-    places = []
-    for phrase, label in index.phrases:
+
+    def phrase_places(phrase: np.ndarray) -> np.ndarray:
         at = find_phrase(words.hash, phrase)
-        at = at[words.text[at] == words.text[np.minimum(at + len(phrase) - 1, len(words.text) - 1)]] if len(at) else at
-        places += [(int(words.text[a]), int(a), label) for a in at]
+        return at[words.text[at] == words.text[at + len(phrase) - 1]]
+
+    places = [(int(words.text[a]), int(a), label) for phrase, label in index.phrases for a in phrase_places(phrase)]
+    # A text without a notice's key phrases can't hold the notice.
+    candidates: dict[int, list[int]] = {}
+    for number, keys in enumerate(index.keys):
+        for text in set.intersection(*(set(words.text[phrase_places(k)].tolist()) for k in keys)):
+            candidates.setdefault(text, []).append(number)
     named: dict[int, list[tuple[int, str]]] = {}
     for text, at, label in places:
         named.setdefault(text, []).append((at - int(bounds[text]), label))
     for t in range(words.n_texts):
         own = named.get(t, [])
         base = {label for _, label in own}
-        found = match_notices(words.hash[bounds[t] : bounds[t + 1]], index, rarity, settings) if likely[t] else {}
+        found = match_notices(words.hash[bounds[t] : bounds[t + 1]], candidates[t], index, rarity, settings) if t in candidates else {}
         starts = [at for at, _ in own]
         score = max([*found.values(), 0.5 if base else 0.0])
         yield (
@@ -152,7 +150,7 @@ def scan_licenses(documents: DataFrame, index: NoticeIndex | None = None, settin
     """
     index = index or NoticeIndex()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rarity = word_rarity(texts, index, settings)
+    rarity = word_rarity(texts, index)
     types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
     names = ["doc_id", *(c.split()[0] for c in OUTPUT.split(", "))]
 

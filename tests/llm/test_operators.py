@@ -88,6 +88,14 @@ def test_license_phrases_and_notices(spark):
     assert all(tuple(found[i])[2:] == (0, None, None, "", "", 0.0) for i in (3, 4, 5, 10))
 
 
+def test_common_notices_and_many_in_one_text(spark):
+    rows = [(i, f"file {i} " + TEMPLATES[0][1]) for i in range(20)] + [(100 + i, "some words of any text") for i in range(40)]
+    rows += [(200, " and more words ".join(t[1] for t in TEMPLATES))]
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == "mit" for i in range(20)) and found[100] == ""
+    assert found[200] == ",".join(sorted({t[0] for t in TEMPLATES}))
+
+
 def test_template_is_removed_from_pages(spark):
     page = "<head><title>t</title></head><body><nav>menu</nav><div><p>Follow us &amp; more</p></div><article><h1>T{0}</h1><p>a  b{0}<p>c<br>d{0} &lt;e</article><footer>f</footer>"
     rows = [(i, "http://a.org/", page.format(i)) for i in range(20)] + [(50, None, None), (51, "x", "plain <b>text</b>")]
