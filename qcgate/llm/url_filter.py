@@ -2,13 +2,13 @@
 
 The URLs that rules accept and reject train two smoothed variable-order Markov models. A URL
 that no rule covers is judged by the difference of its log-likelihoods under both, divided by
-its length and calibrated on labelled URLs that did not train the models.
+its length and calibrated on labelled URLs that did not train the models. Both models are one
+table of n-grams and their weights, which the n-grams of the URLs are joined to.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qcgate.llm.storage import stored
+
 #: Host and path prefix, and the verdict on URLs below them.
 RULES = (
     ("com", "/", "allow"),
@@ -30,14 +32,12 @@ RULES = (
 class UrlModelSettings:
     """`order`: longest context in characters. `min_count`: contexts seen less often are left to shorter ones.
 
-    `max_grams` bounds the model that is sent to every task: the most frequent n-grams stay, and
-    the rest is left to shorter contexts as well. `discount` is taken from every count and given
-    to the next shorter context. One labelled URL in `held_out` calibrates instead of training.
+    `discount` is taken from every count and given to the next shorter context. One labelled URL
+    in `held_out` calibrates instead of training.
     """
 
     order: int = 5
     min_count: int = 3
-    max_grams: int = 300_000
     discount: float = 0.5
     held_out: int = 5
 
@@ -61,49 +61,53 @@ def _matching_rule(host: Column, path: Column, rules) -> Column:
     return out
 
 
-class MarkovModel:
-    """Character model with contexts of varying length, from counts of (context + character)."""
-
-    def __init__(self, grams: dict[str, int], order: int, discount: float):
-        self.order = order
-        totals: dict[str, int] = {}
-        kinds: dict[str, int] = {}
-        for gram, n in grams.items():
-            totals[gram[:-1]] = totals.get(gram[:-1], 0) + n
-            kinds[gram[:-1]] = kinds.get(gram[:-1], 0) + 1
-        self.backoff = {c: math.log(discount * kinds[c] / totals[c]) for c in totals}
-        chance = {"": 1 / 256}
-        self.log = {}
-        for gram in sorted(grams, key=len):
-            context = gram[:-1]
-            shorter = chance.get(gram[1:], 1 / 256) if context else 1 / 256
-            share = discount * kinds[context] / totals[context]
-            chance[gram] = (grams[gram] - discount) / totals[context] + share * shorter
-            self.log[gram] = math.log(chance[gram])
-
-    def score(self, text: str) -> float:
-        """Log-likelihood of a text."""
-        total, log, backoff = 0.0, self.log, self.backoff
-        for i in range(1, len(text)):
-            for start in range(max(0, i - self.order), i + 1):
-                found = log.get(text[start : i + 1])
-                if found is not None:
-                    total += found
-                    break
-                total += backoff.get(text[start:i], 0.0)
-            else:
-                total += math.log(1 / 256)
-        return total
-
-
-def _grams(urls: DataFrame, settings: UrlModelSettings) -> DataFrame:
-    """Counts of all character n-grams up to the model's order, per verdict."""
-    n = F.length("address")
-    ends = F.explode(F.sequence(F.lit(2), n)).alias("end")
-    sizes = F.explode(F.sequence(F.lit(1), F.least(F.col("end"), F.lit(settings.order + 1)))).alias("size")
-    places = urls.where(n > 1).select("address", "rejected", "n", ends).select("*", sizes)
-    gram = F.substring(F.col("address"), F.col("end") - F.col("size") + 1, F.col("size"))
-    return places.groupBy("rejected", gram.alias("gram")).agg(F.sum("n").alias("n"))
+def _places(urls: DataFrame, first: int, longest: int) -> DataFrame:
+    """One row for every character n-gram of `address` that ends at the character `first` or behind it."""
+    ends = F.explode(F.sequence(F.lit(first), F.length("address"))).alias("end")
+    sizes = F.explode(F.sequence(F.lit(1), F.least(F.col("end"), F.lit(longest)))).alias("size")
+    gram = F.substring(F.col("address"), F.col("end") - F.col("size") + 1, F.col("size")).alias("gram")
+    others = [c for c in urls.columns if c != "address"]
+    return urls.where(F.length("address") >= first).select("*", ends).select("*", sizes).select(*others, gram)
+
+
+def gram_weights(urls: DataFrame, settings: UrlModelSettings) -> tuple[DataFrame, float] | None:
+    """What each n-gram adds to the log-likelihood ratio of a URL, and what each character adds.
+
+    `urls` has address, rejected and n. None without n-grams of both verdicts. In a model, a
+    character costs the log of its chance behind the longest context it was seen in, plus the
+    discounts of the longer contexts. That is a sum over all n-grams ending there: each known
+    context adds its discount, and each known n-gram takes that back and adds what it changes
+    in the chance. So the ratio of two models is a sum of one weight per n-gram.
+    """
+    counts = _places(urls, 2, settings.order + 1).groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
+    counts = counts.where(F.col("n") >= settings.min_count)
+    counts = stored(counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")))
+    backoff = (settings.discount * F.count("*") / F.sum("n")).alias("backoff")
+    contexts = stored(counts.groupBy("rejected", "context").agg(F.sum("n").alias("total"), backoff))
+    start = {r["rejected"]: math.log(r["backoff"]) for r in contexts.where("context = ''").collect()}
+    if len(start) < 2:
+        return None
+    sign = F.when(F.col("rejected"), -1.0).otherwise(1.0)
+    weights = contexts.where("context != ''").select(F.col("context").alias("gram"), (sign * F.log("backoff")).alias("weight"))
+    known = counts.join(contexts, ["rejected", "context"])
+    shorter = None
+    for size in range(1, settings.order + 2):
+        own = known.where(F.length("gram") == size).withColumn("ending", F.expr("substring(gram, 2)"))
+        own = own.withColumn("below", F.lit(1 / 256)) if shorter is None else own.join(shorter, ["rejected", "ending"])
+        chance = (F.col("n") - settings.discount) / F.col("total") + F.col("backoff") * F.col("below")
+        own = stored(own.select("rejected", "gram", "backoff", "below", chance.alias("chance")))
+        change = F.log("chance") - F.log("below") - F.log("backoff")
+        weights = weights.union(own.select("gram", (sign * change).alias("weight")))
+        shorter = own.select("rejected", F.col("gram").alias("ending"), F.col("chance").alias("below"))
+    return stored(weights.groupBy("gram").agg(F.sum("weight").alias("weight"))), start[False] - start[True]
+
+
+def likelihood_ratios(addresses: DataFrame, weights: DataFrame, each: float, settings: UrlModelSettings) -> DataFrame:
+    """Log-likelihood ratio per character of every distinct address: (address, d)."""
+    numbered = stored(addresses.select("address").distinct().withColumn("number", F.monotonically_increasing_id()))
+    sums = _places(numbered, 1, settings.order + 1).join(weights, "gram", "left")
+    sums = sums.groupBy("number").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("sum"))
+    return stored(numbered.join(sums, "number").select("address", (F.col("sum") / (F.length("address") - 1) + each).alias("d")))
 
 
 def _calibrate(binned: pd.DataFrame) -> tuple[float, float]:
@@ -137,26 +141,17 @@ def filter_urls(pages: DataFrame, rules=RULES, settings: UrlModelSettings = UrlM
     labelled = parts.where("hit is not null").select(address.alias("address"), (F.col("hit.verdict") == "block").alias("rejected"))
     labelled = labelled.groupBy("address", "rejected").agg(F.count("*").alias("n"))
     held = F.pmod(F.xxhash64("address"), F.lit(settings.held_out)) == 0
-    counts = _grams(labelled.where(~held), settings).where(F.col("n") >= settings.min_count)
-    counts = counts.orderBy(F.desc("n"), "gram", "rejected").limit(settings.max_grams).toPandas()
-    models = [
-        MarkovModel(dict(zip(own["gram"], own["n"].astype(int), strict=True)), settings.order, settings.discount)
-        for own in (counts[~counts["rejected"].astype(bool)], counts[counts["rejected"].astype(bool)])
-    ]
-    sent = parts.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def difference(addresses: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        accepted, rejected = sent.value
-        for batch in addresses:
-            yield batch.map(lambda a: (accepted.score(a) - rejected.score(a)) / max(1, len(a) - 1)).astype(float)
-
-    odds = F.lit(1.0)
-    if all(m.log for m in models):
-        binned = labelled.where(held).select(F.round(difference("address"), 2).alias("d"), "rejected", "n")
-        slope, offset = _calibrate(binned.groupBy("d", "rejected").agg(F.sum("n").alias("n")).toPandas())
-        odds = difference(address) * slope + offset
-    judged = parts.withColumn("log_odds", F.when(F.col("hit").isNull() & (F.col("host") != ""), odds))
+    model = gram_weights(labelled.where(~held), settings)
+    open_case = F.col("hit").isNull() & (F.col("host") != "")
+    if model is None:
+        judged = parts.withColumn("log_odds", F.when(open_case, F.lit(1.0)))
+    else:
+        asked = parts.where(open_case).select(address.alias("address")).union(labelled.where(held).select("address"))
+        ratios = likelihood_ratios(asked, *model, settings)
+        binned = labelled.where(held).join(ratios, "address").groupBy(F.round("d", 2).alias("d"), "rejected").agg(F.sum("n").alias("n"))
+        slope, offset = _calibrate(binned.toPandas())
+        judged = parts.withColumn("address", F.when(open_case, address)).join(ratios, "address", "left")
+        judged = judged.withColumn("log_odds", F.col("d") * slope + offset)
     verdict = F.when(F.col("log_odds") >= 0, "allow").otherwise("block")
     return judged.select(
         "page_id", "host", "path", F.col("hit.rule").alias("rule"), F.coalesce("hit.verdict", verdict).alias("verdict"), "log_odds"

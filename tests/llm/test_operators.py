@@ -20,6 +20,15 @@ def test_url_rules_and_model(spark):
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_url_model_grows_with_the_urls(spark):
+    draw = random.Random(3)
+    paths = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60)) for _ in range(2500)]
+    urls = spark.createDataFrame([(p, i % 2 == 0, 3) for i, p in enumerate(paths)], "address string, rejected boolean, n long")
+    weights, _ = url_filter.gram_weights(urls, url_filter.UrlModelSettings())
+    grams = {p[max(0, end - size) : end] for p in paths for end in range(2, 61) for size in range(1, 7)}
+    assert weights.count() == len(grams) > 300_000
+
+
 def test_snapshots_collapse_into_the_longest(spark):
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", "bye"), (None, None)]
     rows = [(c, t, *turns[t], 1) for c, n in ((1, 2), (2, 4), (3, 4), (4, 3)) for t in range(n)]
