@@ -12,6 +12,8 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,17 +51,21 @@ class TokenSettings:
 class WordEncoder:
     """Encodes texts word by word and remembers words of up to eight ids, in a table of fixed size."""
 
-    SLOTS, MOST = 1 << 18, 8
+    SLOTS, MOST = 1 << 21, 8
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.key = np.zeros(self.SLOTS, np.uint64)
-        self.size = np.zeros(self.SLOTS, np.int64)
-        self.ids = np.zeros(self.SLOTS * self.MOST, np.int64)
+        self.size = np.zeros(self.SLOTS, np.int8)
+        self.ids = np.zeros((self.SLOTS, self.MOST), np.int32)
 
-    def _look_up(self, words: Words, which: np.ndarray) -> list[list[int]]:
-        texts = [words.data[words.start[w] : words.end[w]].tobytes().decode() for w in which]
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _look_up(self, words: Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, a word after the other, and how many each has."""
+        data = words.data.tobytes()
+        texts = [data[s:e].decode() for s, e in zip(words.start[which].tolist(), words.end[which].tolist(), strict=True)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and how many each text has."""
@@ -68,24 +74,35 @@ class WordEncoder:
         slot = (words.hash & np.uint64(self.SLOTS - 1)).astype(np.int64)
         missing = np.flatnonzero(short & (self.key[slot] != words.hash))
         missing = missing[np.unique(words.hash[missing], return_index=True)[1]]
-        for w, ids in zip(missing.tolist(), self._look_up(words, missing), strict=True):
-            if len(ids) <= self.MOST:
-                at = int(slot[w])
-                self.key[at], self.size[at] = words.hash[w], len(ids)
-                self.ids[at * self.MOST : at * self.MOST + len(ids)] = ids
+        found, sizes = self._look_up(words, missing)
+        fits = sizes <= self.MOST
+        at = slot[missing]
+        # Of two words with one slot, the later one stays: its key, size and ids are written last.
+        self.key[at[fits]], self.size[at[fits]] = words.hash[missing[fits]], sizes[fits]
+        rows = np.zeros((len(at), self.MOST), np.int32)
+        rows[np.arange(self.MOST) < np.where(fits, sizes, 0)[:, None]] = found[np.repeat(fits, sizes)]
+        self.ids[at[fits]] = rows[fits]
+
         # Long words, and those that another word of these texts drove out of the table.
         left = np.flatnonzero(~short | (self.key[slot] != words.hash))
-        rare = dict(zip(left.tolist(), self._look_up(words, left), strict=True))
-        sizes = self.size[slot]
-        sizes[left] = [len(ids) for ids in rare.values()]
-        starts = np.cumsum(sizes) - sizes
-        place = np.repeat(slot * self.MOST - starts, sizes) + np.arange(sizes.sum())
-        out = self.ids.take(place, mode="clip")
-        for w, ids in rare.items():
-            out[starts[w] : starts[w] + len(ids)] = ids
+        rare, rare_sizes = self._look_up(words, left)
+        sizes = self.size[slot].astype(np.int64)
+        sizes[left] = rare_sizes
+        known = np.ones(len(slot), bool)
+        known[left] = False
+        out = np.empty(sizes.sum(), np.int64)
+        of_known = np.repeat(known, sizes)
+        out[of_known] = self.ids[slot[known]][np.arange(self.MOST) < sizes[known, None]]
+        out[~of_known] = rare
         return out, np.bincount(words.text, sizes, words.n_texts).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _word_encoder(model: str) -> WordEncoder:
+    """One encoder per Python process, so that the tasks it runs share the words they know."""
+    return WordEncoder(Tokenizer.from_str(model))
+
+
 def _encoded(column: pa.Array, tokenizer: Tokenizer, words: WordEncoder | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield (ids, ids per text) for runs of texts; null texts count as empty."""
     if words is not None:
@@ -99,8 +116,8 @@ def _encoded(column: pa.Array, tokenizer: Tokenizer, words: WordEncoder | None)
 
 def _chunks(batches: Iterator[pa.RecordBatch], model: str, settings: TokenSettings) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-    tokenizer = Tokenizer.from_str(model)
-    words = WordEncoder(tokenizer) if settings.by_word else None
+    words = _word_encoder(model) if settings.by_word else None
+    tokenizer = words.tokenizer if words else Tokenizer.from_str(model)
     part, number = TaskContext.get().partitionId(), 0
     doc_ids, lengths, ids, held = [], [], [], 0
 
