@@ -71,8 +71,8 @@ def wide_counts(study: Study, rows: list[str], visits: list[str] | None, gated:
     return nf.groupBy(qcol(v).alias("visit")).agg(*aggs)
 
 
-def stack_counts(wide: DataFrame, rows: list[str]) -> DataFrame:
-    """The per-visit counts as (visit, qc_column, row_rank, passes, total) rows."""
+def stack_counts(wide: DataFrame, rows: list[str], key: str = "visit") -> DataFrame:
+    """The counts of each visit, or of another ``key``, as (visit, qc_column, row_rank, passes, total) rows."""
     stacked = F.inline(
         F.array(
             *[
@@ -86,7 +86,7 @@ def stack_counts(wide: DataFrame, rows: list[str]) -> DataFrame:
             ]
         )
     )
-    return wide.select("visit", stacked)
+    return wide.select(qcol(key), stacked)
 
 
 def _counts(study: Study, rows: list[str], visits: list[str] | None, gated: bool) -> DataFrame:

@@ -28,24 +28,26 @@ def coerce_measures(study: Study) -> DataFrame:
     return study.cleaned.select(*cols)
 
 
-def to_long(study: Study, measures: list[str] | None = None) -> DataFrame:
+def to_long(study: Study, measures: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stack each bound measure beside its own normalised flag and the gate.
 
     Columns: order column, subject, visit, measure_column (raw header), value,
-    qc, gate. Null values are kept and nothing is filtered.
+    qc, gate. Null values are kept and nothing is filtered. Columns named in
+    ``keep`` follow with their raw values.
     """
     bound = [b for b in study.bound if measures is None or b["column_name"] in measures]
     v = study.require_visit()
     subj = study.subject_name
     if not bound:
-        return study.source.sparkSession.createDataFrame([], long_schema(study))
+        kept = "".join(f", `{c}` {study.source.schema[c].dataType.simpleString()}" for c in keep)
+        return study.source.sparkSession.createDataFrame([], long_schema(study) + kept)
     gate = study.gate_name
     flags = sorted({b["qc_column"] for b in bound}, key=study.columns.index)
     flag_slot = {f: f"_q{i}" for i, f in enumerate(flags)}
     # Clean each needed cell once, recode and parse in the next projection; the
     # generator then only references columns.
     names = list(dict.fromkeys(n for n in [subj, v, gate, *flags, *[b["column_name"] for b in bound]] if n))
-    lowered = study.two_step(names)
+    lowered = study.two_step(names, keep)
     base = lowered.select(
         qcol(study.order).cast("bigint").alias("_o"),
         (study.recoded_expr(subj).cast("string") if subj else F.lit(None).cast("string")).alias("_s"),
@@ -53,6 +55,7 @@ def to_long(study: Study, measures: list[str] | None = None) -> DataFrame:
         (study.recoded_expr(gate) if gate else F.lit(None).cast("string")).alias("_g"),
         *[study.recoded_expr(f).cast("string").alias(flag_slot[f]) for f in flags],
         *[study.recoded_value_expr(b["column_name"]).alias(f"_m{j}") for j, b in enumerate(bound)],
+        *[F.col(f"_raw{k}") for k in range(len(keep))],
     )
     items = F.array(
         *[
@@ -70,6 +73,7 @@ def to_long(study: Study, measures: list[str] | None = None) -> DataFrame:
         F.col("_v").alias(v),
         F.inline(items),
         F.col("_g").alias("gate"),
+        *[F.col(f"_raw{k}").alias(c) for k, c in enumerate(keep)],
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qcgate.operators import catalog, distribution, explore, rates, reshape, stats, visits
+from qcgate.operators import audit, catalog, clipping, distribution, explore, rates, reshape, sites, stats, versions, visits
 from qcgate.plans import analyses
 from qcgate.sources.reports import new_run_dir
 from qcgate.sources.tables import LEGACY_RESULTS, RESULTS, load_csv, load_results
@@ -220,3 +220,44 @@ def csv_export_analysis(spark: SparkSession, path: str) -> DataFrame:
     study.require_visit()
     study.require_gate_flag()
     return stats.endpoint_stats(study)
+
+
+# ------------------------------------------------------------------ follow-up questions
+def reread_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well repeat reads of a subject visit agree with the first one."""
+    return versions.reread_agreement(_study(spark, data_dir))
+
+
+def paired_visit_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change within subjects between the two follow-up visits."""
+    return versions.paired_visit_change(_study(spark, data_dir))
+
+
+def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that pass a quality check less often than chance explains."""
+    return sites.site_quality(_study(spark, data_dir))
+
+
+def usable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every scan, per measure and visit."""
+    return audit.usable_values(_study(spark, data_dir))
+
+
+def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure cells that are no numbers, with the reason."""
+    return audit.lost_values(_study(spark, data_dir))
+
+
+def split_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that go by several names."""
+    return audit.split_visits(_study(spark, data_dir))
+
+
+def clipped_endpoint_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoint statistics after removing values beyond three SDs until none is left; removed values are written."""
+    return clipping.clipped_endpoint_stats(_study(spark, data_dir), new_run_dir(spark, "clipped"))
+
+
+def unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volumes that were entered a thousand times too large or small, with the corrected value."""
+    return clipping.unit_slips(_study(spark, data_dir), new_run_dir(spark, "slips"))

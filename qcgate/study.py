@@ -384,10 +384,14 @@ class Study:
             return parse_number(recode_flag(qcol(name), self.config))
         return self.value_expr(name)
 
-    def two_step(self, names: list[str]) -> DataFrame:
-        """Order column plus the named columns, trimmed and lower-cased once (a projection of its own)."""
-        keep = [qcol(self.order)] if self.order not in names else []
-        return self.cleaned.select(*keep, *[self.lowered_expr(c).alias(c) for c in names])
+    def two_step(self, names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+        """Order column plus the named columns, trimmed and lower-cased once (a projection of its own).
+
+        Columns in ``keep`` follow unchanged as _raw0, _raw1 and so on.
+        """
+        first = [qcol(self.order)] if self.order not in names else []
+        raw = [qcol(c).alias(f"_raw{k}") for k, c in enumerate(keep)]
+        return self.cleaned.select(*first, *[self.lowered_expr(c).alias(c) for c in names], *raw)
 
     @cached_property
     def normalized(self) -> DataFrame:
