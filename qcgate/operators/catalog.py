@@ -1,21 +1,15 @@
 """Column catalogue of a results table: flags, measures, labels and bindings.
 
-Flags and measures come from the one profiling aggregate of ``Study``; labels
-take one more distributed job (stack the label columns, count each value, keep
-the most frequent). The results are small tables with one row per column.
+The roles are those that ``Study`` found. The results are small tables with one row per column.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from qcgate.functions import headers as H
-from qcgate.functions.text import normalize_flag, strip_ws
-from qcgate.study import Study, qcol
+from qcgate.study import Study
 
-LABEL_SCHEMA = "code string, label string, source_column string, freq bigint"
 FLAG_SCHEMA = "column_name string, position int, mrorres boolean"
 MEASURE_SCHEMA = "column_name string, position int, code string, numbers bigint"
 BIND_SCHEMA = (
@@ -32,53 +26,7 @@ def measure_labels(study: Study) -> DataFrame:
     go to the smallest value; when two label columns share a code the later
     column wins.
     """
-    spark = study.source.sparkSession
-    cols = study.label_columns
-    if not cols:
-        return spark.createDataFrame([], LABEL_SCHEMA)
-    cfg = study.config
-
-    # Stack raw text first and normalise once after, so generated code stays small.
-    stacked = study.cleaned.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("source_column"),
-                        F.lit(study.info[c].position).alias("position"),
-                        F.lit(isinstance(study.info[c].dtype, T.StringType)).alias("is_text"),
-                        qcol(c).cast("string").alias("raw"),
-                    )
-                    for c in cols
-                ]
-            )
-        )
-    ).select(
-        "source_column",
-        "position",
-        F.when(F.col("is_text"), normalize_flag(F.col("raw"), cfg))
-        .otherwise(strip_ws(F.col("raw")))
-        .alias("label"),
-    )
-    counts = (
-        stacked.where(F.col("label").isNotNull() & (F.col("label") != ""))
-        .groupBy("source_column", "position", "label")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = counts.groupBy("source_column", "position").agg(
-        F.min_by("label", F.struct((-F.col("n")).alias("neg"), F.col("label").alias("v"))).alias("label"),
-        F.max("n").alias("freq"),
-    )
-    code = H.code_expr(F.col("source_column"), cfg)
-    latest = top.withColumn("code", code).groupBy("code").agg(
-        F.max_by(F.struct("label", "source_column", "freq"), F.col("position")).alias("w")
-    )
-    return latest.select(
-        "code",
-        F.col("w.label").alias("label"),
-        F.col("w.source_column").alias("source_column"),
-        F.col("w.freq").cast("bigint").alias("freq"),
-    )
+    return study.label_table
 
 
 def detect_qc_columns(study: Study) -> DataFrame:
@@ -102,7 +50,7 @@ def bind_measures(study: Study) -> DataFrame:
     """Each measure with its label and the flag whose stem matches its code best."""
     spark = study.source.sparkSession
     rows = [
-        (b["column_name"], b["code"], b["position"], b["label"], b["qc_column"], b["stem"])
+        (b["column_name"], b["code"], b["position"], study.labels.get(b["code"], (None,))[0], b["qc_column"], b["stem"])
         for b in study.bindings
     ]
     return spark.createDataFrame(rows, BIND_SCHEMA)

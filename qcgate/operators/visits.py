@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from qcgate.functions.sql_text import norm_visit
 from qcgate.functions.text import normalize_visit as normalize_visit_expr
+from qcgate.operators.ranking import global_row_number
 from qcgate.study import Study, qcol
 
 # DuckDB statements (over a view named mri_results).
@@ -49,9 +51,14 @@ def _ranked(study: Study, visits: list[str]) -> DataFrame:
 
 
 def visit_order(study: Study) -> DataFrame:
-    """Preferred visits present, then every other normalised visit in first-seen order."""
-    study.require_visit()
-    return _ranked(study, study.visit_order)
+    """Preferred visits present, then every other normalised visit in first-seen order.
+
+    Ranks are worked out as a distributed sort; no visit reaches the driver.
+    """
+    v, preferred = study.require_visit(), study.config.preferred_visits
+    place = F.coalesce(*[F.when(F.col("visit") == x, F.lit(i)) for i, x in enumerate(preferred)], F.lit(len(preferred)))
+    seen = study.first_seen.select(F.col("visit").alias(v), place.alias("_place"), F.col("first").isNull().alias("_late"), F.col("first").alias("_first"))
+    return global_row_number(seen, ["_place", "_late", "_first", v], "visit_rank").select(v, "visit_rank")
 
 
 def distribution_visits(study: Study) -> DataFrame:

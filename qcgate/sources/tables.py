@@ -52,10 +52,10 @@ def load_results(
     (for exports without a record number). Column roles are profiled when an
     analysis first asks for them; callers with several analyses keep the Study.
     """
-    columns = spark.read.parquet(table_path(data_dir, table)).columns
-    if order is None or order not in columns:
-        return Study(read_table(spark, data_dir, table, row_id=ROW_ID), config=config, order=ROW_ID, order_is_data=False)
-    return Study(read_table(spark, data_dir, table), config=config, order=order)
+    stored = spark.read.parquet(table_path(data_dir, table))
+    if order is None or order not in stored.columns:
+        return Study(read_table(spark, data_dir, table, row_id=ROW_ID), config=config, order=ROW_ID, order_is_data=False, first_rows=stored)
+    return Study(read_table(spark, data_dir, table), config=config, order=order, first_rows=stored)
 
 
 def load_csv(spark: SparkSession, path: str, config: StudyConfig = DEFAULT, order: str | None = "recordid") -> Study:

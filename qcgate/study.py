@@ -1,10 +1,11 @@
 """A wide results table together with the column roles found in it.
 
 The roles of a column (flag, measure, label, visit, subject, gate) depend on its
-name *and its values*, so they take a scan. ``Study`` runs that scan once, as a
-single global aggregate over every column, and keeps only per-column numbers on
-the driver. Rows never leave the executors; every analysis is built from the
-normalised DataFrame that ``Study`` exposes.
+name *and its values*. ``Study`` finds them on demand. The first rows settle most
+columns for good: one value that is no pass or fail word rules a flag out, one number
+makes a measure. Only columns that are still open are then read in full. Labels and visits
+are looked up when an analysis asks for them. Only facts on columns reach the driver;
+every analysis is built from the normalised DataFrame that ``Study`` exposes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from qcgate.config import DEFAULT, StudyConfig, name_key
 from qcgate.functions import headers as H
 from qcgate.functions.text import no_nan, normalize_flag, normalize_visit, parse_number, recode_flag, strip_ws
 
+LABEL_SCHEMA = "code string, label string, source_column string, freq bigint"
+# Rows that settle the roles of most columns.
+FIRST_ROWS = 1000
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -32,15 +36,25 @@ class ValidationError(ValueError):
     """The table lacks what an analysis needs (a column, or a pure pass/fail gate)."""
 
 
+@dataclass(frozen=True)
+class Facts:
+    """What some rows of a column hold: any value, flag words, other text, numbers (measure columns only)."""
+
+    present: bool = False
+    flag_words: bool = False
+    other_words: bool = False
+    numbers: bool = False
+
+    def __or__(self, more: "Facts") -> "Facts":
+        return Facts(*(a or b for a, b in zip(self.__dict__.values(), more.__dict__.values())))
+
+
 @dataclass(frozen=True)
 class ColumnInfo:
     name: str
     position: int
     dtype: T.DataType
-    non_null: int
-    flag_values: int = 0  # non-null normalised values (text columns)
-    other_values: int = 0  # normalised values other than pass/fail
-    numbers: int = 0  # parsable numbers (measure-prefixed columns)
+    facts: Facts
 
     @property
     def is_text(self) -> bool:
@@ -52,9 +66,10 @@ class ColumnInfo:
 
 
 class Study:
-    """Wide table of results plus its roles, profiled once.
+    """Wide table of results plus the roles of its columns.
 
-    ``order`` names the column giving input order (first-seen rules use it); when
+    ``first_rows`` are some rows of the table that are cheap to read, by default the first thousand
+    that Spark finds. ``order`` names the column giving input order (first-seen rules use it); when
     it is None, file order is taken at the scan. ``order_is_data`` says whether
     that column is itself a data column (profiled and reported) or only a row id.
     """
@@ -65,8 +80,10 @@ class Study:
         config: StudyConfig = DEFAULT,
         order: str | None = "recordid",
         order_is_data: bool = True,
+        first_rows: DataFrame | None = None,
     ):
         self.config = config
+        self.base: Study | None = None
         if order is None:
             order, order_is_data = "_row_id", False
             df = df.withColumn(order, F.monotonically_increasing_id())
@@ -76,42 +93,35 @@ class Study:
         # Filler columns go by name alone, before any scan.
         kept = [c for c in df.columns if c == order or not H.is_unnamed(c, config)]
         self.named = df.select(*[qcol(c) for c in kept])
+        self.first_rows = (self.named if first_rows is None else first_rows).limit(FIRST_ROWS)
 
     def on(self, df: DataFrame) -> "Study":
         """The same roles over other rows of the same layout, such as a stream of new rows.
 
-        The profile is not recomputed: roles, labels and visit order stay those
+        Nothing is looked up in the new rows: roles, labels and visit order stay those
         found over this table.
         """
-        for name in ("_scan_profile", "visit_name", "subject_name", "gate_name", "bindings", "labels"):
-            getattr(self, name)
-        if self.visit_name is not None:
-            self.present_visits
-        other = object.__new__(Study)
-        other.__dict__ = {k: v for k, v in self.__dict__.items() if k not in ("cleaned", "normalized")}
-        other.source = df
-        other.named = df.select(*[qcol(c) for c in self.named.columns])
+        other = Study(df, self.config, self.order, self.order_is_data, self.first_rows)
+        other.base = self.base or self
         return other
 
     # ----------------------------------------------------------------- names
-    def _find(self, wanted: str, columns) -> str | None:
+    def _find(self, wanted: str) -> str | None:
+        """The first column of that name that holds a value."""
         key = name_key(wanted)
-        for c in columns:
-            if name_key(c) == key:
-                return c
-        return None
+        return next((c for c in self.named.columns if name_key(c) == key and self._is_present(c)), None)
 
     @cached_property
     def visit_name(self) -> str | None:
-        return self._find(self.config.visit, self.columns)
+        return self._find(self.config.visit)
 
     @cached_property
     def subject_name(self) -> str | None:
-        return self._find(self.config.subject, self.columns)
+        return self._find(self.config.subject)
 
     @cached_property
     def gate_name(self) -> str | None:
-        return self._find(self.config.gate, self.columns)
+        return self._find(self.config.gate)
 
     def require_visit(self) -> str:
         if self.visit_name is None:
@@ -139,139 +149,88 @@ class Study:
         return H.has_prefix(name, self.config.measure_prefix)
 
     def _raw_visit_name(self) -> str | None:
-        return self._find(self.config.visit, self.named.columns)
+        key = name_key(self.config.visit)
+        return next((c for c in self.named.columns if name_key(c) == key), None)
 
-    @cached_property
-    def _scan_profile(self) -> tuple[list[ColumnInfo], dict, list]:
-        """Column facts, label counts and first-seen visits, all from one scan.
-
-        Every text cell is stacked (unpivot) as (column index, text, present)
-        with small literals for its column's roles, then cleaned once on the
-        stacked column, so each expression stays small and inside generated
-        code; non-text columns only contribute bits of a presence mask. A
-        first aggregate keyed by (column, label-or-visit value) combines
-        map-side; a second one keyed by column leaves one row per column.
-        Only these per-column facts reach the driver.
+    def _facts(self, rows: DataFrame, fields: list[T.StructField]) -> dict[str, Facts]:
+        """Facts on some columns over the given rows, from one scan of these columns alone.
+
+        Text cells are stacked, so that each is cleaned once by one small expression; other
+        columns only set bits of a mask. One row per column is left.
         """
-        cfg = self.config
-        visit = self._raw_visit_name()
-        fields = self._data_fields(self.named)
         if not fields:
-            return [], {}, []
-        items, masks = [], []
+            return {}
+        visit = self._raw_visit_name()
+        stacked, masks = [], []
         for i, f in enumerate(fields):
             c = qcol(f.name)
-            text = isinstance(f.dataType, T.StringType)
-            is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
-            measure = self._is_measure_name(f.name)
-            label = H.has_prefix(f.name, cfg.label_prefix)
-            if not (text or label or f.name == visit):
-                # A non-text column only needs "holds a value": one bit of a mask.
-                present = (self._value_expr(f) if measure else (no_nan(c) if is_float else c)).isNotNull()
-                masks.append((i, present))
-                continue
-            items.append(
-                F.struct(
-                    F.lit(i).alias("i"),
-                    (c if text else c.cast("string")).alias("s"),
-                    c.isNotNull().alias("p"),
-                    F.lit(False).alias("num"),
-                    F.lit(text and f.name != visit).alias("flaggable"),
-                    F.lit(text and measure).alias("text_measure"),
-                    F.lit(text).alias("text"),
-                    F.lit(label).alias("label"),
-                    F.lit(f.name == visit).alias("visit"),
-                    F.lit(0).cast("bigint").alias("bits"),
+            if isinstance(f.dataType, T.StringType):
+                cell = F.struct(
+                    F.lit(i).alias("i"), c.alias("s"), F.lit(f.name != visit).alias("flaggable"),
+                    F.lit(self._is_measure_name(f.name)).alias("measure"), F.lit(0).cast("bigint").alias("bits"),
                 )
-            )
+                stacked.append(cell)
+                continue
+            is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
+            value = self._value_expr(f) if self._is_measure_name(f.name) else no_nan(c) if is_float else c
+            masks.append((f.name, value.isNotNull()))
         for m in range(0, len(masks), 62):
-            chunk = masks[m:m + 62]
-            bits = sum((F.when(present, F.lit(1 << j)).otherwise(F.lit(0)) for j, (_, present) in enumerate(chunk)), F.lit(0))
-            items.append(
-                F.struct(
-                    F.lit(-1 - m // 62).alias("i"), F.lit(None).cast("string").alias("s"), F.lit(False).alias("p"),
-                    F.lit(False).alias("num"), F.lit(False).alias("flaggable"), F.lit(False).alias("text_measure"),
-                    F.lit(False).alias("text"), F.lit(False).alias("label"), F.lit(False).alias("visit"),
-                    bits.cast("bigint").alias("bits"),
-                )
-            )
-        # One struct column per cell kind, stacked by unpivot (an Expand: one
-        # output row per column, no per-row array is built).
-        wide = self.named.select(qcol(self.order).alias("_o"), *[it.alias(f"c{k}") for k, it in enumerate(items)])
-        stacked = wide.unpivot(["_o"], [f"c{k}" for k in range(len(items))], "_col", "_cell").select("_o", "_cell.*")
-        # Trim and lower-case each cell once in its own projection; the
-        # vocabulary and the counts below then only read that column.
-        stacked = stacked.select(
-            "i", "p", "_o", "label", "visit", "text", "s", "bits", "num", "text_measure",
-            F.when(F.col("flaggable"), F.lower(strip_ws(F.col("s")))).alias("x"),
-        )
-        norm = recode_flag(F.col("x"), cfg)
-        stacked = stacked.select(
-            "i", "p", "_o", "label", "visit", "text", "s", "bits", norm.alias("n"),
-            (F.col("num") | (F.col("text_measure") & parse_number(norm).isNotNull())).alias("v"),
-        )
-        key = (
-            F.when(F.col("visit"), normalize_visit(F.col("s"), cfg))
-            .when(F.col("label") & F.col("text"), F.col("n"))
-            .when(F.col("label"), strip_ws(F.col("s")))
-        )
-        n = F.col("n")
-        per_value = stacked.groupBy("i", key.alias("k")).agg(
-            F.count_if("p").alias("nn"),
-            F.count(n).alias("flag"),
-            F.count_if(n.isNotNull() & ~n.isin("pass", "fail")).alias("other"),
-            F.count_if("v").alias("num"),
-            F.count(F.lit(1)).alias("rows"),
-            F.min("_o").alias("first"),
+            bits = sum((F.when(p, F.lit(1 << j)).otherwise(F.lit(0)) for j, (_, p) in enumerate(masks[m:m + 62])), F.lit(0))
+            none = F.lit(None).cast("string")
+            stacked.append(F.struct(
+                F.lit(-1 - m // 62).alias("i"), none.alias("s"), F.lit(False).alias("flaggable"), F.lit(False).alias("measure"),
+                bits.cast("bigint").alias("bits"),
+            ))
+        names = [f"c{k}" for k in range(len(stacked))]
+        cells = rows.select(*[x.alias(n) for x, n in zip(stacked, names)]).unpivot([], names, "_col", "_cell").select("_cell.*")
+        cells = cells.where(F.col("s").isNotNull() | (F.col("bits") != 0))
+        # Trimmed and lower-cased in a projection of their own, so that no cell is cleaned twice.
+        cells = cells.select("*", F.when(F.col("flaggable"), F.lower(strip_ws(F.col("s")))).alias("x"))
+        cells = cells.select("i", "s", "bits", "measure", recode_flag(F.col("x"), self.config).alias("n"))
+        word, yes = F.col("n"), lambda c: F.coalesce(F.bool_or(c), F.lit(False))
+        found = cells.groupBy("i").agg(
+            yes(F.col("s").isNotNull()).alias("present"), yes(word.isin("pass", "fail")).alias("flag_words"),
+            yes(~word.isin("pass", "fail")).alias("other_words"), yes(F.col("measure") & parse_number(word).isNotNull()).alias("numbers"),
             F.bit_or("bits").alias("bits"),
         )
-        labelled = F.col("k").isNotNull() & (F.col("k") != "")
-        per_column = per_value.groupBy("i").agg(
-            F.sum("nn").alias("nn"),
-            F.sum("flag").alias("flag"),
-            F.sum("other").alias("other"),
-            F.sum("num").alias("num"),
-            F.min_by(F.when(labelled, F.col("k")), F.when(labelled, F.struct((-F.col("rows")).alias("neg"), F.col("k").alias("v")))).alias("top"),
-            F.max(F.when(labelled, F.col("rows"))).alias("top_freq"),
-            F.collect_list(F.when(F.col("i") == F.lit(self._visit_index(fields, visit)), F.struct("k", "first"))).alias("visits"),
-            F.bit_or("bits").alias("bits"),
-        )
-        rows = {r["i"]: r for r in per_column.collect()}
-        present = {}
-        for m in range(0, len(masks), 62):
-            word = rows.get(-1 - m // 62)
-            for j, (i, _) in enumerate(masks[m:m + 62]):
-                present[i] = int(bool(word and word["bits"] and (word["bits"] >> j) & 1))
-        infos, labels, visits = [], {}, []
-        for i, f in enumerate(fields):
-            r = rows.get(i)
-            if i in present:
-                flag = present[i]
-                infos.append(
-                    ColumnInfo(
-                        name=f.name, position=-1, dtype=f.dataType, non_null=flag,
-                        numbers=flag if self._is_measure_name(f.name) else 0,
-                    )
-                )
-                continue
-            infos.append(
-                ColumnInfo(
-                    name=f.name,
-                    position=-1,
-                    dtype=f.dataType,
-                    non_null=r["nn"] if r else 0,
-                    flag_values=r["flag"] if r else 0,
-                    other_values=r["other"] if r else 0,
-                    numbers=r["num"] if r else 0,
-                )
-            )
-            if r and H.has_prefix(f.name, cfg.label_prefix) and r["top"] is not None:
-                labels[f.name] = (r["top"], int(r["top_freq"]))
-            if r and f.name == visit:
-                visits = [(x["k"], x["first"]) for x in r["visits"]]
-        kept = [x for x in infos if x.non_null > 0]
-        kept = [ColumnInfo(**{**x.__dict__, "position": p}) for p, x in enumerate(kept)]
-        return kept, labels, visits
+        by_number = {r["i"]: r for r in found.collect()}
+        out = {f.name: Facts(*by_number[i][1:5]) for i, f in enumerate(fields) if i in by_number}
+        for j, (name, _) in enumerate(masks):
+            word = by_number.get(-1 - j // 62)
+            holds = bool(word and word["bits"] >> (j % 62) & 1)
+            out[name] = Facts(present=holds, numbers=holds and self._is_measure_name(name))
+        return {f.name: out.get(f.name, Facts()) for f in fields}
+
+    @cached_property
+    def _first_facts(self) -> dict[str, Facts]:
+        if self.base:
+            return self.base._first_facts
+        return self._facts(self.first_rows, self._data_fields(self.named))
+
+    def _is_present(self, name: str) -> bool:
+        """Whether a column holds a value; the first rows mostly show it."""
+        known = self._first_facts.get(name)
+        return known is not None and (known.present or name in self.columns)
+
+    def _is_open(self, f: T.StructField) -> bool:
+        """Whether more rows could change the role of a column."""
+        known = self._first_facts[f.name]
+        if not known.present:
+            return True
+        if not isinstance(f.dataType, T.StringType) or f.name == self._raw_visit_name():
+            return False
+        return not known.other_words or (self._is_measure_name(f.name) and not known.numbers)
+
+    @cached_property
+    def _scan_profile(self) -> list[ColumnInfo]:
+        """Every column that holds a value, with its facts. Columns that the first rows settle are not read again."""
+        if self.base:
+            return self.base._scan_profile
+        fields = self._data_fields(self.named)
+        more = self._facts(self.named, [f for f in fields if self._is_open(f)])
+        facts = {f.name: self._first_facts[f.name] | more.get(f.name, Facts()) for f in fields}
+        kept = [f for f in fields if facts[f.name].present]
+        return [ColumnInfo(f.name, p, f.dataType, facts[f.name]) for p, f in enumerate(kept)]
 
     @cached_property
     def number_counts(self) -> dict[str, int]:
@@ -282,16 +241,9 @@ class Study:
         row = self.named.agg(*[F.count(self.value_expr(m)).alias(f"n{i}") for i, m in enumerate(measures)]).first()
         return {m: int(row[f"n{i}"]) for i, m in enumerate(measures)}
 
-    @staticmethod
-    def _visit_index(fields, visit) -> int:
-        for i, f in enumerate(fields):
-            if f.name == visit:
-                return i
-        return -1
-
     @property
     def _profile(self) -> list[ColumnInfo]:
-        return self._scan_profile[0]
+        return self._scan_profile
 
     def _value_expr(self, f: T.StructField) -> Column:
         """A measure column as a double: text is normalised, then parsed."""
@@ -328,7 +280,7 @@ class Study:
         return [
             i.name
             for i in self._profile
-            if i.is_text and i.name != self.visit_name and i.flag_values > 0 and i.other_values == 0
+            if i.is_text and i.name != self.visit_name and i.facts.flag_words and not i.facts.other_words
         ]
 
     @property
@@ -342,7 +294,7 @@ class Study:
         return [
             i.name
             for i in self._profile
-            if self._is_measure_name(i.name) and i.numbers > 0 and i.name not in flags
+            if self._is_measure_name(i.name) and i.facts.numbers and i.name not in flags
         ]
 
     @property
@@ -405,16 +357,42 @@ class Study:
         return self.two_step(self.columns).select(*out)
 
     # ------------------------------------------------------------ catalogue
+    @property
+    def label_table(self) -> DataFrame:
+        """Code, label, source column and frequency: the most frequent value of each label column; the later column wins."""
+        cols, cfg = self.label_columns, self.config
+        if not cols:
+            return self.source.sparkSession.createDataFrame([], LABEL_SCHEMA)
+        # Stack raw text first and normalise once after, so generated code stays small.
+        cells = [
+            F.struct(
+                F.lit(c).alias("source_column"), F.lit(self.info[c].position).alias("position"),
+                F.lit(self.info[c].is_text).alias("is_text"), qcol(c).cast("string").alias("raw"),
+            )
+            for c in cols
+        ]
+        stacked = self.cleaned.select(F.inline(F.array(*cells))).where(F.col("raw").isNotNull())
+        label = F.when(F.col("is_text"), normalize_flag(F.col("raw"), cfg)).otherwise(strip_ws(F.col("raw")))
+        counts = (
+            stacked.select("source_column", "position", label.alias("label"))
+            .where(F.col("label").isNotNull() & (F.col("label") != ""))
+            .groupBy("source_column", "position", "label")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        top = counts.groupBy("source_column", "position").agg(
+            F.min_by("label", F.struct((-F.col("n")).alias("neg"), F.col("label").alias("v"))).alias("label"), F.max("n").alias("freq")
+        )
+        latest = top.withColumn("code", H.code_expr(F.col("source_column"), cfg)).groupBy("code").agg(
+            F.max_by(F.struct("label", "source_column", "freq"), F.col("position")).alias("w")
+        )
+        return latest.select("code", "w.label", "w.source_column", F.col("w.freq").cast("bigint").alias("freq"))
+
     @cached_property
     def labels(self) -> dict[str, tuple[str, str, int]]:
-        """code -> (label, source column, frequency): most frequent label value; the later column wins."""
-        out: dict[str, tuple[str, str, int]] = {}
-        found = self._scan_profile[1]
-        for c in self.label_columns:
-            if c in found:
-                label, freq = found[c]
-                out[H.measure_code(c, self.config)] = (label, c, freq)
-        return out
+        """code -> (label, source column, frequency), see ``label_table``; one row per label column reaches the driver."""
+        if self.base:
+            return self.base.labels
+        return {r["code"]: (r["label"], r["source_column"], r["freq"]) for r in self.label_table.collect()}
 
     def label_of(self, measure: str) -> str:
         """Display name of a measure: its label, else the raw header."""
@@ -423,7 +401,7 @@ class Study:
 
     @cached_property
     def bindings(self) -> list[dict]:
-        """One entry per measure: code, position, label, governing flag and its stem."""
+        """One entry per measure: code, position, governing flag and its stem."""
         cfg = self.config
         stems: dict[str, tuple[int, str]] = {}
         order = 0
@@ -443,13 +421,11 @@ class Study:
                     key = (-len(stem), rank)
                     if best is None or key < best[0]:
                         best = (key, q, stem)
-            hit = self.labels.get(code)
             out.append(
                 {
                     "column_name": m,
                     "code": code,
                     "position": self.info[m].position,
-                    "label": hit[0] if hit else None,
                     "qc_column": best[1] if best else None,
                     "stem": best[2] if best else None,
                 }
@@ -461,11 +437,21 @@ class Study:
         return [b for b in self.bindings if b["qc_column"] is not None]
 
     # ---------------------------------------------------------------- visits
+    @property
+    def first_seen(self) -> DataFrame:
+        """Every normalised visit with the first order value of its rows (``visit``, ``first``).
+
+        Only this column and the order column are read, and only distinct spellings are normalised.
+        """
+        spellings = self.named.groupBy(qcol(self.require_visit()).alias("raw")).agg(F.min(qcol(self.order)).alias("first"))
+        return spellings.groupBy(normalize_visit(F.col("raw"), self.config).alias("visit")).agg(F.min("first").alias("first"))
+
     @cached_property
     def present_visits(self) -> list[str]:
-        """Distinct normalised visits in first-seen order (found by the profiling scan)."""
-        self.require_visit()
-        found = self._scan_profile[2]
+        """Distinct normalised visits in first-seen order."""
+        if self.base:
+            return self.base.present_visits
+        found = [tuple(r) for r in self.first_seen.collect()]
         return [v for v, _ in sorted(found, key=lambda x: (x[1] is None, x[1], x[0]))]
 
     @property
