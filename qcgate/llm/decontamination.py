@@ -4,6 +4,9 @@ A short item has a tiny Jaccard similarity with a long document. Items are there
 by size, and documents are cut, for each partition, into overlapping windows little longer than
 its items. An item and the window around its copy share MinHash values with near certainty;
 what shares one is verified by the exact share of the item's shingles in the document.
+
+Items of a few shingles are looked up by these shingles themselves, since so few could all miss the
+MinHash values. Items under five words count as one shingle of their own length.
 """
 
 from __future__ import annotations
@@ -16,17 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qcgate.llm.words import find_words, shingles
+from qcgate.llm.words import SHINGLE_WORDS, find_words, shingles
 
 BLOCK = 8
+#: Items with up to so many shingles are looked up exactly.
+FEW = 24
 
 
 @dataclass(frozen=True)
 class ContainmentSettings:
     """An item is contained when a document has at least `percent` of its shingles.
 
-    At least three tenths of the union of item and window are shared then, so a copy escapes all
-    `hashes` with a probability below 0.7 ** hashes. `items` are searched for at a time.
+    Item and window then share at least three tenths of their union, so an item of more than `FEW`
+    shingles escapes all `hashes` with a probability near 0.7 ** hashes. `items` are searched for at a time.
     """
 
     percent: int = 75
@@ -41,13 +46,24 @@ class ItemIndex:
         draw = np.random.Generator(np.random.PCG64(10))
         self.factors = draw.integers(0, 1 << 31, settings.hashes).astype(np.uint32) * np.uint32(2) + np.uint32(1)
         self.shifts = draw.integers(0, 1 << 32, settings.hashes).astype(np.uint32)
-        self.ids, self.percent, self.sets = ids, settings.percent, []
+        self.ids, self.percent, self.sets, self.length = ids, settings.percent, [], []
         for words in find_words(pa.array(texts, pa.string())):
-            hashes, starts = shingles(words)
-            self.sets += [np.unique(hashes[s:e]) for s, e in zip(starts[:-1], starts[1:], strict=True)]
+            sizes = np.minimum(np.diff(words.bounds()), SHINGLE_WORDS)
+            found = {k: shingles(words, k) for k in set(sizes.tolist()) if k}
+            for t, k in enumerate(sizes.tolist()):
+                hashes, starts = found.get(k, (np.zeros(0, np.uint64), np.zeros(t + 2, int)))
+                self.sets.append(np.unique(hashes[starts[t] : starts[t + 1]]))
+                self.length.append(k)
+        # Sorted shingles of the short items, by length of the shingles, and the item of each.
+        self.few = {}
+        for k in sorted({k for k, own in zip(self.length, self.sets, strict=True) if 0 < len(own) <= FEW}):
+            own = [i for i, x in enumerate(self.sets) if self.length[i] == k and 0 < len(x) <= FEW]
+            hashes, item = np.concatenate([self.sets[i] for i in own]), np.repeat(own, [len(self.sets[i]) for i in own])
+            order = np.argsort(hashes, kind="stable")
+            self.few[k] = hashes[order], item[order]
         partitions: dict[int, list[int]] = {}
         for i, own in enumerate(self.sets):
-            if len(own):
+            if len(own) > FEW:
                 partitions.setdefault(max(BLOCK, 1 << (len(own) - 1).bit_length()), []).append(i)
         self.partitions = []
         for size, items in sorted(partitions.items()):
@@ -87,11 +103,28 @@ class ItemIndex:
                         k += 1
         return found
 
+    def short_items(self, hashes: np.ndarray, starts: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
+        """Yield (text, item, shared shingles) for short items with shingles of k words, from the shingles of texts."""
+        known, item = self.few[k]
+        at = np.searchsorted(known, hashes)
+        hit = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == hashes)
+        pairs = np.unique(np.stack([np.searchsorted(starts, hit, "right") - 1, at[hit]], 1), axis=0)
+        # A shingle of several items stands several times in the list.
+        copies = np.searchsorted(known, known[pairs[:, 1]], "right") - pairs[:, 1]
+        place = np.repeat(pairs[:, 1] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+        found, shared = np.unique(np.stack([np.repeat(pairs[:, 0], copies), item[place]], 1), axis=0, return_counts=True)
+        for (t, i), n in zip(found.tolist(), shared.tolist(), strict=True):
+            if 100 * n >= self.percent * len(self.sets[i]):
+                yield t, i, n
+
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
         """Yield (text, item, shared shingles) for items contained in the texts."""
         for words in find_words(texts):
             hashes, starts = shingles(words)
-            for t, i in sorted(self.candidates(hashes, starts)):
+            for k in self.few:
+                own = (hashes, starts) if k == SHINGLE_WORDS else shingles(words, k)
+                yield from ((words.first_text + t, i, n) for t, i, n in self.short_items(*own, k))
+            for t, i in sorted(self.candidates(hashes, starts)) if self.partitions else ():
                 shared = int(np.isin(self.sets[i], hashes[starts[t] : starts[t + 1]]).sum())
                 if 100 * shared >= self.percent * len(self.sets[i]):
                     yield words.first_text + t, i, shared
@@ -118,8 +151,8 @@ def find_contained_items(
     `documents` has doc_id and text, `benchmark` item_id and text; other columns are ignored.
     Items are a question set that is searched for in all documents, in blocks of bounded size.
     Words are split at white space after A-Z are lower-cased. Null and empty texts contain
-    nothing and are contained nowhere; an item of fewer than five words is only found in a
-    document that consists of it. Repeated rows of `documents` give repeated results.
+    nothing and are contained nowhere; an item of fewer than five words is found wherever these
+    stand consecutively. Repeated rows of `documents` give repeated results.
     """
     names = ["doc_id", "item_id", "n_shared", "containment"]
     out = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, n_shared long, containment double")

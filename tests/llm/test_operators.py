@@ -56,13 +56,15 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_classifier.score_quality(documents, None).where("kept").count() == 600
 
 
-def test_schedule_stays_within_one_block():
-    blocks = mixing.quotas({"a": 5.0, "b": 3.3, "c": 1.1, "d": 0.01}, 200)
-    slots = mixing.schedule(blocks)
-    assert sorted(s for own in slots.values() for s in own) == list(range(200))
-    for source, own in slots.items():
-        done = np.cumsum(np.isin(np.arange(200), own))
-        assert np.abs(done - np.arange(1, 201) * blocks[source] / 200).max() < 1
+def test_schedule_stays_within_one_block_of_the_true_weights():
+    weights = {"a": 5.0, "b": 3.3, "c": 1.1, "d": 0.01, "e": 1 / 3}
+    whole, period, slots = list(mixing.whole_weights(weights).values()), 200, 20_000
+    found = [x for first in range(0, slots, period) for x in mixing.schedule(whole, first, first + period)]
+    assert [slot for slot, _, _ in found] == list(range(slots))
+    owner, block = np.array([x[1] for x in found]), np.array([x[2] for x in found])
+    for i, weight in enumerate(weights.values()):
+        assert (block[owner == i] == np.arange((owner == i).sum())).all()
+        assert np.abs(np.cumsum(owner == i) - np.arange(1, slots + 1) * weight / sum(weights.values())).max() < 1
 
 
 def test_mixture_keeps_every_row(spark):
@@ -74,6 +76,10 @@ def test_mixture_keeps_every_row(spark):
     for r in found:
         assert owners.setdefault(r.mix_slot, r.source) == r.source
     assert mixing.interleave(documents.limit(0), mixing.F.length("slots")).count() == 0
+    # Without ids, and with copies, the order of the texts is the same on any partitioning.
+    same = documents.withColumn("doc_id", mixing.F.lit(None).cast("long"))
+    orders = [[(r.mix_slot, r.slots) for r in mixing.interleave(x, mixing.F.length("slots"), block_size=50).collect()] for x in (same, same.repartition(7))]
+    assert sorted(orders[0], key=str) == sorted(orders[1], key=str)
 
 
 def test_personal_data_and_revealing_terms(spark):
@@ -140,6 +146,25 @@ def test_line_labels_and_base_figures(spark):
     assert tuple(found[300])[1:8] == (0, 0, 0, 0, 0, True, False) and tuple(found[301])[1:7] == (12, 12, 0, 1, 12, True)
 
 
+def test_short_benchmark_items_in_long_documents(spark):
+    draw = random.Random(8)
+    text = lambda n: " ".join(f"w{draw.randrange(50_000)}" for _ in range(n))
+    items = [(i, text(1 + i % 12)) for i in range(120)]
+    rows = [(i, f"{text(1500)} {item} {text(1500)}") for i, item in items] + [(500 + i, text(2000)) for i in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_contained_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    words = {i: t.split() for i, t in rows}
+    grams = lambda ws, k: {tuple(ws[j : j + k]) for j in range(len(ws) - k + 1)}
+    expected = set()
+    for i, item in items:
+        own = item.split()
+        k = min(5, len(own))
+        need = grams(own, k)
+        expected |= {(d, i) for d, ws in words.items() if 100 * len(need & grams(ws, k)) >= 75 * len(need)}
+    assert pairs == expected and {(i, i) for i in range(120)} <= pairs
+
+
 def test_benchmark_items_in_long_documents(spark):
     draw = random.Random(2)
     text = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
