@@ -1,7 +1,7 @@
 """Show how document filters interact: what each removes in every possible order.
 
 Four filters judge a document alone; the last one rejects texts that a document with a smaller id
-already has. The documents arrive as a stream. Each text has a state that holds its smallest id so
+already has. The documents arrive as a stream. A keyed state holds the smallest id of each text so
 far, and every document counts under the set (mask) of filters that it fails. When a smaller id
 arrives, the count of the earlier holder is taken back and entered again with the duplicate filter
 in its mask. The result follows from the counters, whatever the number of documents.
@@ -10,8 +10,10 @@ in its mask. The result follows from the counters, whatever the number of docume
 from __future__ import annotations
 
 import itertools
+import json
 import math
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,8 @@ from qcgate.llm.storage import shared_folder
 from qcgate.llm.words import find_words
 
 FILTERS = "ABCDE"
+#: Texts that share one state, on average.
+BUCKET_TEXTS = 500
 DUPLICATE = 1 << FILTERS.index("E")
 _CAPITAL = np.zeros(256, bool)
 _CAPITAL[65:91] = True
@@ -69,33 +73,30 @@ def _gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield grouped.agg(n="size", doc_id="min").reset_index()
 
 
-def _track(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters that new documents with one text cause.
+def _track(bucket: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Changes of the counters that new documents with the texts of one bucket cause.
 
-    All of them count as duplicates at first. If one has a smaller id than any before, it loses that
-    mark, and the earlier holder of the smallest id gets it.
+    The state holds, for each text, the smallest id so far and the class it counts under. New documents
+    count as duplicates at first. If one has a smaller id than any before, it loses that mark, and the
+    earlier holder of the smallest id gets it.
     """
-    holder = state.get if state.exists else None
-    changes: dict[tuple, int] = {}
-
-    def count(found: tuple, duplicate: bool, n: int) -> None:
-        part, mask, good, toxic = found
-        entry = part, mask | DUPLICATE if duplicate else mask, good, toxic
-        changes[entry] = changes.get(entry, 0) + n
-
-    best = holder
+    holders = json.loads(state.get[0]) if state.exists else {}
+    changes: Counter = Counter()
     for frame in frames:
-        for part, mask, good, toxic, n, doc_id in frame[["part", "mask", "good", "toxic", "n", "doc_id"]].itertuples(index=False):
-            count((part, int(mask), int(good), int(toxic)), True, int(n))
-            found = (int(doc_id), part, int(mask), int(good), int(toxic))
-            best = found if best is None else min(best, found)
-    if best != holder:
-        if holder is not None:
-            count(holder[1:], False, -1)
-            count(holder[1:], True, 1)
-        count(best[1:], True, -1)
-        count(best[1:], False, 1)
-        state.update(best)
+        columns = (frame[c].tolist() for c in ("key", "doc_id", "part", "mask", "good", "toxic", "n"))
+        for key, doc_id, part, mask, good, toxic, n in zip(*columns, strict=True):
+            changes[part, mask | DUPLICATE, good, toxic] += n
+            found, earlier = [doc_id, part, mask, good, toxic], holders.get(key)
+            if earlier is not None and earlier <= found:
+                continue
+            holders[key] = found
+            changes[part, mask | DUPLICATE, good, toxic] -= 1
+            changes[part, mask, good, toxic] += 1
+            if earlier is not None:
+                _, part, mask, good, toxic = earlier
+                changes[part, mask, good, toxic] -= 1
+                changes[part, mask | DUPLICATE, good, toxic] += 1
+    state.update((json.dumps(holders),))
     yield pd.DataFrame([(*entry, n) for entry, n in changes.items() if n], columns=["part", "mask", "good", "toxic", "n"])
 
 
@@ -122,8 +123,9 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, batches: i
     known = known.agg(*(F.max((F.col(c) == 1).cast("int")).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))))
     marked = judged.join(known, "doc_id", "left").fillna(0, ["good", "toxic"])
     gathered = marked.mapInPandas(_gather, f"key string, {_CLASS}, n long, doc_id long")
-    holder = f"doc_id long, {_CLASS}"
-    changes = gathered.groupBy("key").applyInPandasWithState(_track, f"{_CLASS}, n long", holder, "append", "NoTimeout")
+    # About as many texts share a state in every collection, since one call for each text would cost more than the work.
+    bucket = F.pmod(F.xxhash64("key"), F.lit(1 + table.count() // BUCKET_TEXTS))
+    changes = gathered.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(_track, f"{_CLASS}, n long", "holders string", "append", "NoTimeout")
 
     folder = f"{shared_folder(spark)}/audit/{uuid.uuid4().hex}"
     classes = ["part", "mask", "good", "toxic"]
