@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qcgate.config import DEFAULT, StudyConfig
+from qcgate.sources.reports import new_run_dir
 from qcgate.sources.uploads import MISSING_TOKENS, column_facts, header_names, inferred_type
-from qcgate.study import Study, qcol
+from qcgate.study import Study
 
 # Tables of a results folder, each one Parquet file or folder named <table>.parquet.
 RESULTS = "mri_results"
@@ -58,20 +57,35 @@ def load_results(
     return Study(read_table(spark, data_dir, table), config=config, order=order, first_rows=stored)
 
 
-def load_csv(spark: SparkSession, path: str, config: StudyConfig = DEFAULT, order: str | None = "recordid") -> Study:
+def load_csv(
+    spark: SparkSession, path: str, config: StudyConfig = DEFAULT, order: str | None = "recordid", line_breaks: bool = True
+) -> Study:
     """A CSV export as a Study; ``path`` names one file or a folder of files with the same header.
 
     Quoted fields of any length may hold commas, doubled quotes and line breaks.
+    Blank headers become 'Unnamed: i', and repeated ones get '.1', '.2', ...
     Words for missing values become null, and each column gets the type that all
     its values allow: bigint without gaps, double, boolean without gaps, or text.
+
+    The export is parsed once, into Parquet in the shared folder. With ``line_breaks``
+    a file is parsed by one task, since any line feed may belong to a field. Where no field
+    holds one, False lets large files be split over many tasks.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', maxColumns=100_000)
-    names = header_names(["" if re.fullmatch(r"_c[0-9]+", c) else c for c in raw.columns])
-    text = raw.toDF(*names)
-    text = text.select(*[F.when(~qcol(c).isin(*MISSING_TOKENS), qcol(c)).alias(c) for c in names])
-    facts = [F.struct(*column_facts(qcol(c))).alias(f"c{i}") for i, c in enumerate(names)]
-    types = text.agg(*facts).select(*[inferred_type(lambda f, i=i: F.col(f"c{i}.{f}")).alias(f"c{i}") for i in range(len(names))]).first()
-    typed = text.select(*[F.trim(qcol(c)).cast(t).alias(c) if t != "string" else qcol(c) for c, t in zip(names, types)])
+    options = {"multiLine": line_breaks, "quote": '"', "escape": '"', "maxColumns": 100_000}
+    header = spark.read.csv(path, **options).first()
+    if header is None:
+        raise ValueError(f"no header line in {path}")
+    names = header_names([field or "" for field in header])
+    # Columns go by their place, as headers may differ in case only.
+    places = [f"c{i}" for i in range(len(names))]
+    parsed = spark.read.csv(path, schema=", ".join(f"{c} string" for c in places), header=True, **options)
+    text = parsed.select(F.monotonically_increasing_id().alias(ROW_ID), *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in places])
+    out = new_run_dir(spark, "csv")
+    text.write.parquet(out)
+    text = spark.read.parquet(out)
+    facts = text.agg(*[F.struct(*column_facts(F.col(c))).alias(c) for c in places])
+    types = facts.select(*[inferred_type(lambda f, c=c: F.col(f"{c}.{f}")).alias(c) for c in places]).first()
+    typed = [(F.col(c) if t == "string" else F.trim(c).cast(t)).alias(name) for c, t, name in zip(places, types, names)]
     if order is None or order not in names:
-        return Study(typed.withColumn(ROW_ID, F.monotonically_increasing_id()), config=config, order=ROW_ID, order_is_data=False)
-    return Study(typed, config=config, order=order)
+        return Study(text.select(*typed, ROW_ID), config=config, order=ROW_ID, order_is_data=False)
+    return Study(text.select(*typed), config=config, order=order)

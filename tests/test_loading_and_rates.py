@@ -41,6 +41,29 @@ def test_csv_export_gives_the_same_statistics(spark, tmp_path):
     assert got == stats.endpoint_stats(Study(table)).collect() and got[0]["n"] == 23
 
 
+def test_csv_headers_and_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('X,X,,_c9,note,x y\n1,2,3,4,"a, ""b""\nc",NA\n5,6,,7,"",2.5\n')
+    (tmp_path / "b.csv").write_text("X,X,,_c9,note,x y\n8,9,,10\n")
+    table = load_csv(spark, str(tmp_path)).source.drop("_row_id")
+    assert table.columns[2] == "Unnamed: 2"
+    table = table.drop("Unnamed: 2")
+    assert table.dtypes == [("X", "bigint"), ("X.1", "bigint"), ("_c9", "bigint"), ("note", "string"), ("x y", "double")]
+    rows = [(1, 2, 4, 'a, "b"\nc', None), (5, 6, 7, None, 2.5), (8, 9, 10, None, None)]
+    assert sorted(tuple(r) for r in table.collect()) == rows
+
+
+def test_csv_without_line_breaks_is_split(spark, tmp_path):
+    path = tmp_path / "long.csv"
+    path.write_text("A,B\n" + "".join(f"{i},t{i}\n" for i in range(20_000)))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        table = load_csv(spark, str(path), line_breaks=False).source
+        assert table.selectExpr("count(B)", "sum(A)").first()[:] == (20_000, 199_990_000)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_copies_get_their_own_jitter_and_choice_limits_measures(spark):
     study = Study(spark.createDataFrame(_rows() + _rows(), SCHEMA))
     points = distribution.distribution_points(study)
