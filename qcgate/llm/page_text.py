@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from qcgate.llm.storage import stored
 from qcgate.llm.url_filter import url_parts
 
+#: Possessive throughout, and the end of the page ends any tag, so that broken pages take linear time.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|template|noscript|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|[^<]+|<",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|template|noscript|iframe|title)\b[^>]*+(?:>|\Z).*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?P<end>>|\Z)|<[!?/][^>]*+(?:>|\Z)|[^<]++|<",
     re.IGNORECASE | re.DOTALL,
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -76,44 +77,70 @@ class Element:
     holds_article: bool = False
     holds_title: bool = False
 
+    @property
+    def is_article(self) -> bool:
+        """A main element around an article is part of the page's frame, and the article is what counts."""
+        return self.tag == "article" or (self.tag == "main" and not self.holds_article)
+
+
+class _Path:
+    """The open elements, from the root down, with the depths of each tag and of the blocks among them."""
+
+    def __init__(self, root: Element):
+        self.elements = [root]
+        self.depths: dict[str, list[int]] = {}
+        self.blocks = [0]
+
+    def open(self, element: Element) -> None:
+        self.depths.setdefault(element.tag, []).append(len(self.elements))
+        if element.tag in _BLOCKS:
+            self.blocks.append(len(self.elements))
+        self.elements.append(element)
+
+    def close(self, tags: set[str], beyond_blocks: bool = False) -> None:
+        """Close the innermost element with one of the tags and all in it, if no block lies between or `beyond_blocks`."""
+        depth = max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+        if depth == 0 or (depth < self.blocks[-1] and not beyond_blocks):
+            return
+        while len(self.elements) > depth:
+            tag = self.elements.pop().tag
+            self.depths[tag].pop()
+            if tag in _BLOCKS:
+                self.blocks.pop()
+
 
 def parse(source: str) -> Element:
-    """The element tree of a page. Unclosed and stray tags are repaired as browsers do in the common cases."""
+    """The element tree of a page, in time linear in its length.
+
+    Unclosed and stray tags are repaired as browsers do in the common cases; a tag cut off by the
+    end of the page is dropped.
+    """
     root = Element("html")
-    path = [root]
+    path = _Path(root)
     for token in _TOKEN.finditer(source):
         tag = token["tag"]
         if tag is None:
             text = token[0]
             if text[0] != "<" or text == "<":
-                path[-1].children.append(html.unescape(text))
+                path.elements[-1].children.append(html.unescape(text))
             continue
+        if not token["end"]:
+            break
         tag = tag.lower()
         if token["close"]:
-            for depth in range(len(path) - 1, 0, -1):
-                if path[depth].tag == tag:
-                    del path[depth:]
-                    break
-                if tag not in _BLOCKS and path[depth].tag in _BLOCKS:
-                    break
+            path.close({tag}, beyond_blocks=tag in _BLOCKS)
             continue
-        ended = _ENDS.get(tag, set()) | ({"p"} if tag in _BLOCKS else set())
-        for depth in range(len(path) - 1, 0, -1):
-            if path[depth].tag in ended:
-                del path[depth:]
-                break
-            if path[depth].tag in _BLOCKS:
-                break
+        path.close(_ENDS.get(tag, set()) | ({"p"} if tag in _BLOCKS else set()))
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["rest"])) if token["rest"] else ""
         element = Element(tag, names)
         holds = "holds_article" if tag in _ARTICLE else "holds_title" if tag == "h1" else None
-        for above in reversed(path) if holds else ():
+        for above in reversed(path.elements) if holds else ():
             if getattr(above, holds):
                 break
             setattr(above, holds, True)
-        path[-1].children.append(element)
+        path.elements[-1].children.append(element)
         if tag not in _VOID and not token["rest"].endswith("/"):
-            path.append(element)
+            path.open(element)
     return root
 
 
@@ -154,7 +181,7 @@ def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
         if node.tag == "br":
             blocks[-1].append(" ")
             continue
-        inside = inside or node.tag in _ARTICLE
+        inside = inside or node.is_article
         if node.tag in _BLOCKS:
             blocks.append([])
             waiting.append((None, inside))
@@ -168,7 +195,7 @@ def _outside_article(root: Element) -> set[int]:
     hashes, waiting = set(), [root]
     while waiting:
         element = waiting.pop()
-        if element.tag not in _ARTICLE:
+        if not element.is_article:
             if element.children and not element.holds_article:
                 hashes.add(element.hash)
             waiting += [c for c in element.children if isinstance(c, Element)]

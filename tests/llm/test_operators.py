@@ -1,6 +1,7 @@
 """The corpus operators on small rows made up for the tests: chat turns, contacts, pages and notices are invented."""
 
 import random
+import time
 
 import numpy as np
 
@@ -118,6 +119,28 @@ def test_template_is_removed_from_pages(spark):
     assert found[3] == "T3\n\na b3\n\nc d3 <e" and found[50] == "" and found[51] == "plain text"
 
 
+def test_repeated_boxes_around_the_article_are_removed(spark):
+    box, own = "<div><b>Read on</b> every morning</div>", "<div>Day {0}</div>"
+    page = f"<main>{box}{own}<article><h1>Moon {{0}}</h1>{box}</article>{box}</main>"
+    rows = [(i, "http://a.org/", page.format(i)) for i in range(20)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Day {i}\n\nMoon {i}\n\nRead on every morning" for i in range(20)}
+
+
+def test_broken_pages_take_linear_time():
+    """Pages of about a megabyte, broken on purpose."""
+    n = 150_000
+    pages = ["<a " * n, "<a>" * n + "x", "<b>" * n + "</i>" * n, '<a =">" ' * n, "</x " * n, "<script " * n, "<i><div>" + "<b>" * n + "</i>" * n, "<p><b>" * n, "<!-" * n, "<a ='" * n]
+    start = time.monotonic()
+    for page in pages:
+        root = page_text.parse(page)
+        page_text.hash_subtrees(root)
+        page_text.main_text(root, set())
+    assert time.monotonic() - start < 60
+    text = lambda page: page_text.main_text(page_text.parse(page), set())
+    assert text("<p title=it's>a</p><p title='x>y'>b<p class=\"open>c</p>d<a href='cut") == "a\n\nb\n\nc\n\nd"
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<body><div><p>Follow us</p></div>{0}</body>"
     article, plain = "<article><h1>Moon</h1><p>It rose.</p></article>", "<h1>Moon</h1><p>It rose.</p>"
