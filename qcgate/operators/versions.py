@@ -90,3 +90,37 @@ def paired_visit_change(study: Study, before: str = "Week52", after: str = "Week
         "measure_column", F.coalesce("n", F.lit(0)).alias("n"), "mean_from", "mean_to", (F.col("mean_to") - F.col("mean_from")).alias("mean_change"),
         "sd_change", F.coalesce("decreased", F.lit(0)).alias("decreased"),
     )
+
+
+def month_end_stats(study: Study) -> DataFrame:
+    """What the endpoint statistics said at the end of every month: cut, measure, visit, n, mean, sample SD.
+
+    A cut sees the rows loaded before the next month begins, and each subject visit counts with the
+    record that was current then. A group without a passing value at a cut has no row for it. Rows without
+    a load time belong to no cut. Flags, measures and bindings are those of the whole table.
+
+    A record is current for a span of months. Values are aggregated once per span, and only these few
+    rows per group are repeated for the months of their span.
+    """
+    study.require_gate_flag()
+    v = study.require_visit()
+    after_last = study.source.agg(F.add_months(F.trunc(F.max(LOADED), "month"), 1)).first()[0]
+    rows = _keyed(study).where(F.col(LOADED).isNotNull()).withColumn("_month", F.trunc(LOADED, "month"))
+    latest = Window.partitionBy(*KEY, "_month").orderBy(F.col(LOADED).desc(), qcol(study.order).desc())
+    reads = rows.withColumn("_place", F.row_number().over(latest)).where("_place = 1")
+    until = F.coalesce(F.lead("_month").over(Window.partitionBy(*KEY).orderBy("_month")), F.lit(after_last))
+    # The span takes the place of the load time, which it was found from.
+    reads = reads.withColumn(LOADED, F.struct(F.col("_month").alias("since"), until.alias("until")))
+    values = filter_qc_pass(to_long(study.on(reads.drop("_place", "_month", *KEY)), keep=(LOADED,))).where(F.col("value").isNotNull())
+    spans = values.groupBy("measure_column", v, LOADED).agg(
+        F.count(F.lit(1)).alias("n"), stable_mean(F.col("value")).alias("mean"), F.var_pop("value").alias("variance")
+    )
+    months = F.sequence(F.col(LOADED).since, F.add_months(F.col(LOADED).until, -1), F.expr("interval 1 month"))
+    seen = spans.select("measure_column", v, "n", "mean", "variance", F.explode(months).alias("month"))
+    # Squares are taken around the joint mean, so nothing cancels out.
+    group = Window.partitionBy("measure_column", v, "month")
+    seen = seen.withColumn("joint", F.sum(F.col("n") * F.col("mean")).over(group) / F.sum("n").over(group))
+    squares = F.sum(F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("joint"), 2)))
+    found = seen.groupBy("month", "measure_column", v).agg(F.sum("n").alias("n"), F.first("joint").alias("mean"), squares.alias("squares"))
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1)))
+    return found.select(F.last_day("month").alias("cut"), "measure_column", v, "n", "mean", sd.alias("sd"))

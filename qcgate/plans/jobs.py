@@ -233,6 +233,11 @@ def paired_visit_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.paired_visit_change(_study(spark, data_dir))
 
 
+def data_cut_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoint statistics as they stood at the end of every month, before later reads replaced values."""
+    return versions.month_end_stats(_study(spark, data_dir))
+
+
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites that pass a quality check less often than chance explains."""
     return sites.site_quality(_study(spark, data_dir))

@@ -1,5 +1,6 @@
 """Follow-up questions on a study, against plain pandas versions over the export tables."""
 
+import datetime
 import itertools
 import re
 import statistics
@@ -101,6 +102,26 @@ def test_paired_visit_change(study, rows):
     _close(found, expected)
 
 
+def test_month_end_stats(study, rows):
+    months = sorted({(r["loaded_at"].year, r["loaded_at"].month) for r in rows})
+    (year, month), last = months[0], months[-1]
+    expected = {}
+    while (year, month) <= last:
+        after = (year + month // 12, month % 12 + 1)
+        seen = _visits_of_subjects([r for r in rows if (r["loaded_at"].year, r["loaded_at"].month) < after])
+        current = [max(own.values(), key=lambda r: (r["loaded_at"], r["recordid"])) for own in seen.values()]
+        groups = defaultdict(list)
+        for m, r, value in _passing(study, current):
+            groups[m, r["v"]].append(value)
+        cut = datetime.date(*after, 1) - datetime.timedelta(days=1)
+        for key, x in groups.items():
+            expected[(cut, *key)] = (len(x), statistics.fmean(x), statistics.stdev(x) if len(x) > 1 else None)
+        year, month = after
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in versions.month_end_stats(study).collect()}
+    assert len(found) > 1000
+    _close(found, expected)
+
+
 def test_site_quality(study, rows):
     expected, totals = {}, Counter()
     for r, f in itertools.product(rows, study.flags):
