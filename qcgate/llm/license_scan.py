@@ -1,9 +1,9 @@
 """Find licence notices in texts with a positional index of rare words.
 
-The corpus says how rare each word of the licence notices is. Of every notice, the rarest words
-that a text holds are looked up in it; words that stand at the same distance from each other as
-in the notice point to one place where it would begin. A notice counts as found when enough of its
-words are in place there and its key phrases stand nearby.
+The corpus says how rare each word of the licence notices is. The rarest notice words that a text
+holds are looked up in the positions that each notice has them at. Words that stand at the same
+distance from each other as in the notice point to one place where it would begin. There its key
+phrases must stand, and enough of its words.
 """
 
 from __future__ import annotations
@@ -44,7 +44,11 @@ class NoticeIndex:
         self.keys = [[code(k) for k in t[2]] for t in templates]
         self.phrases = [(code(p), label) for p, label in phrases]
         self.vocabulary = np.unique(np.concatenate(self.notices))
-        self.places = [{int(np.searchsorted(self.vocabulary, w)): np.flatnonzero(n == w) for w in np.unique(n)} for n in self.notices]
+        # Positions in a notice sorted by word, with each vocabulary word's first place among them and its number of places.
+        numbers = [np.searchsorted(self.vocabulary, n) for n in self.notices]
+        self.places = [np.argsort(n, kind="stable") for n in numbers]
+        self.counts = [np.bincount(n, minlength=len(self.vocabulary)) for n in numbers]
+        self.firsts = [np.cumsum(c) - c for c in self.counts]
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each word in the vocabulary, or -1."""
@@ -60,28 +64,72 @@ def find_phrase(hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
-def match_notices(hashes: np.ndarray, candidates: list[int], index: NoticeIndex, rarity: np.ndarray, settings: ScanSettings) -> dict[str, float]:
-    """Labels of those `candidates` that one text holds, with the share of their words that are in place."""
-    numbers = index.known(hashes)
-    places = np.flatnonzero(numbers >= 0)
-    places = places[np.argsort(numbers[places], kind="stable")]
-    present, starts = np.unique(numbers[places], return_index=True)
-    at = dict(zip(present.tolist(), np.split(places, starts[1:]), strict=True))
-    found: dict[str, float] = {}
-    for number in candidates:
-        notice, label, positions = index.notices[number], index.labels[number], index.places[number]
-        rare = sorted((w for w in positions if w in at), key=lambda w: (-rarity[w], w))[: settings.rare_words]
-        steps = [np.unique((at[w][:, None] - positions[w]) // (settings.slack + 1)) for w in rare]
-        # A word also counts for the step before its own, once.
-        votes = np.concatenate([np.union1d(s, s - 1) for s in steps])
-        begins, agree = np.unique(votes, return_counts=True)
-        words = Counter(notice.tolist())
-        for step in begins[agree >= min(settings.agree, len(positions))].tolist():
-            start = max(0, step * (settings.slack + 1) - settings.slack)
-            part = hashes[start : start + len(notice) + 4 * settings.slack]
-            share = (words & Counter(part.tolist())).total() / words.total()
-            if share >= max(settings.found, found.get(label, 0)) and all(len(find_phrase(part, k)) for k in index.keys[number]):
-                found[label] = share
+@dataclass
+class TextWords:
+    """Where some texts hold notice words: text, place in it, and number in `pairs`.
+
+    `pairs` are the different words of each text, from the rarest on: text, and number in the vocabulary.
+    """
+
+    text: np.ndarray
+    at: np.ndarray
+    pair: np.ndarray
+    pairs: tuple[np.ndarray, np.ndarray]
+
+
+def text_words(words: Words, index: NoticeIndex, order: np.ndarray) -> TextWords:
+    """The notice words of some texts; `order` lists the vocabulary from the rarest word on."""
+    numbers = index.known(words.hash)
+    known = np.flatnonzero(numbers >= 0)
+    text = words.text[known]
+    pairs, pair = np.unique(text * len(order) + np.argsort(order)[numbers[known]], return_inverse=True)
+    return TextWords(text, known - words.bounds()[text], pair, (pairs // len(order), order[pairs % len(order)]))
+
+
+def look_up(notice: int, held: TextWords, index: NoticeIndex, settings: ScanSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Places (text, word in it) where a notice would begin by the positions of its rarest words."""
+    length = len(index.notices[notice])
+    texts, numbers = held.pairs
+    times = index.counts[notice][numbers]
+    # Texts without enough of the notice's words can't hold it.
+    enough = np.bincount(texts, times) / length >= settings.found
+    own = np.flatnonzero((times > 0) & enough[texts]) if len(texts) else texts
+    place = np.full(len(texts), settings.rare_words)
+    place[own] = np.arange(len(own)) - np.searchsorted(texts[own], texts[own])
+    rare = place[held.pair] < settings.rare_words
+    text, at, pair = held.text[rare], held.at[rare], held.pair[rare]
+    # One vote for every position that the notice has the word at.
+    n, first = times[pair], index.firsts[notice][numbers[pair]]
+    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    position = index.places[notice][np.repeat(first, n) + nth]
+    step = (np.repeat(at, n) - position + length) // (settings.slack + 1)
+    steps = int(step.max(initial=0)) + 2
+    vote = (np.repeat(text, n) * steps + step) * settings.rare_words + np.repeat(place[pair], n)
+    # A word also counts for the step before its own, once.
+    vote = np.unique(np.concatenate([vote, vote[step > 0] - settings.rare_words]))
+    begins, agree = np.unique(vote // settings.rare_words, return_counts=True)
+    begins = begins[agree >= settings.agree]
+    return begins // steps, np.maximum(0, begins % steps * (settings.slack + 1) - length - settings.slack)
+
+
+def match_notices(words: Words, index: NoticeIndex, order: np.ndarray, settings: ScanSettings) -> dict[int, dict[str, float]]:
+    """Labels of the notices that each text holds, with the share of the notice's words that are in place."""
+    bounds, held = words.bounds(), text_words(words, index, order)
+    found: dict[int, dict[str, float]] = {}
+    for notice, (label, hashes) in enumerate(zip(index.labels, index.notices, strict=True)):
+        texts, begins = look_up(notice, held, index, settings)
+        first = bounds[texts] + begins
+        last = np.minimum(first + len(hashes) + 4 * settings.slack, bounds[texts + 1])
+        for key in index.keys[notice]:
+            at = find_phrase(words.hash, key)
+            holds = np.searchsorted(at, first) < np.searchsorted(at, last - len(key), "right")
+            texts, first, last = texts[holds], first[holds], last[holds]
+        wanted = Counter(hashes.tolist())
+        for t, start, end in zip(texts.tolist(), first.tolist(), last.tolist(), strict=True):
+            share = (wanted & Counter(words.hash[start:end].tolist())).total() / wanted.total()
+            own = found.setdefault(t, {})
+            if share >= max(settings.found, own.get(label, 0)):
+                own[label] = share
     return found
 
 
@@ -107,7 +155,7 @@ def word_rarity(texts: DataFrame, index: NoticeIndex) -> np.ndarray:
     return -np.log(np.maximum(share, 0.5 / max(1, total)))
 
 
-def _scan(words: Words, index: NoticeIndex, rarity: np.ndarray, settings: ScanSettings) -> Iterator[tuple]:
+def _scan(words: Words, index: NoticeIndex, order: np.ndarray, settings: ScanSettings) -> Iterator[tuple]:
     bounds = words.bounds()
 
     def phrase_places(phrase: np.ndarray) -> np.ndarray:
@@ -115,18 +163,14 @@ def _scan(words: Words, index: NoticeIndex, rarity: np.ndarray, settings: ScanSe
         return at[words.text[at] == words.text[at + len(phrase) - 1]]
 
     places = [(int(words.text[a]), int(a), label) for phrase, label in index.phrases for a in phrase_places(phrase)]
-    # A text without a notice's key phrases can't hold the notice.
-    candidates: dict[int, list[int]] = {}
-    for number, keys in enumerate(index.keys):
-        for text in set.intersection(*(set(words.text[phrase_places(k)].tolist()) for k in keys)):
-            candidates.setdefault(text, []).append(number)
+    notices = match_notices(words, index, order, settings)
     named: dict[int, list[tuple[int, str]]] = {}
     for text, at, label in places:
         named.setdefault(text, []).append((at - int(bounds[text]), label))
     for t in range(words.n_texts):
         own = named.get(t, [])
         base = {label for _, label in own}
-        found = match_notices(words.hash[bounds[t] : bounds[t + 1]], candidates[t], index, rarity, settings) if t in candidates else {}
+        found = notices.get(t, {})
         starts = [at for at, _ in own]
         score = max([*found.values(), 0.5 if base else 0.0])
         yield (
@@ -150,13 +194,13 @@ def scan_licenses(documents: DataFrame, index: NoticeIndex | None = None, settin
     """
     index = index or NoticeIndex()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rarity = word_rarity(texts, index)
+    order = np.argsort(-word_rarity(texts, index), kind="stable")
     types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64()]
     names = ["doc_id", *(c.split()[0] for c in OUTPUT.split(", "))]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [r for words in find_words(batch.column("text"), ALPHANUMERIC) for r in _scan(words, index, rarity, settings)]
+            rows = [r for words in find_words(batch.column("text"), ALPHANUMERIC) for r in _scan(words, index, order, settings)]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(types)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
