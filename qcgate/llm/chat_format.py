@@ -47,8 +47,9 @@ def _numbered(conversations: DataFrame, block_turns: int) -> DataFrame:
 
 
 def _rendered(role: Column, text: Column) -> Column:
-    """One turn between its markers; markers inside the text are broken up."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), F.replace(text, F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>\n"))
+    """One turn between its markers; markers inside the role or text are broken up."""
+    role, text = (F.replace(c, F.lit("<|"), F.lit("< |")) for c in (role, text))
+    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
 
 def format_conversations(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:

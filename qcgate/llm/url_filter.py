@@ -30,14 +30,13 @@ RULES = (
 
 @dataclass(frozen=True)
 class UrlModelSettings:
-    """`order`: longest context in characters. `min_count`: contexts seen less often are left to shorter ones.
+    """`order`: longest context in characters.
 
     `discount` is taken from every count and given to the next shorter context. One labelled URL
     in `held_out` calibrates instead of training.
     """
 
     order: int = 5
-    min_count: int = 3
     discount: float = 0.5
     held_out: int = 5
 
@@ -80,7 +79,6 @@ def gram_weights(urls: DataFrame, settings: UrlModelSettings) -> tuple[DataFrame
     in the chance. So the ratio of two models is a sum of one weight per n-gram.
     """
     counts = _places(urls, 2, settings.order + 1).groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
-    counts = counts.where(F.col("n") >= settings.min_count)
     counts = stored(counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")))
     backoff = (settings.discount * F.count("*") / F.sum("n")).alias("backoff")
     contexts = stored(counts.groupBy("rejected", "context").agg(F.sum("n").alias("total"), backoff))
