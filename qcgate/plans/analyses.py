@@ -20,6 +20,7 @@ PASS_RATE_SHEET = "QC_PassRate"
 ENDPOINT_SHEET = "MRORRES_Stats_QC_Pass"
 OUTLIER_SUMMARY_SHEET = "Outlier_Summary_Stats"
 OUTLIER_DETAILS_SHEET = "Outlier_Details"
+ENDPOINT_TABLE = "endpoint_report"
 POINTS_TABLE = "distribution_points"
 RANGES_TABLE = "measure_ranges"
 
@@ -61,11 +62,13 @@ def pass_rate_analysis(study: Study, out_dir: str | None = None) -> DataFrame:
 
 
 def endpoint_statistics_analysis(study: Study, out_dir: str | None = None) -> DataFrame:
-    """Endpoint statistics over values passing their flag and the gate; wide form written."""
+    """Endpoint statistics over values passing their flag and the gate; also written, in long and wide form."""
     study.require_visit()
     study.require_gate_flag()
     report = stats.endpoint_report(study)
     if out_dir:
+        write_report(report, out_dir, ENDPOINT_TABLE)
+        report = read_report(report.sparkSession, out_dir, ENDPOINT_TABLE)
         write_report(stats.endpoint_wide(study, report), out_dir, ENDPOINT_SHEET)
     return report
 
