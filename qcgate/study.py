@@ -174,10 +174,11 @@ class Study:
             is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
             value = self._value_expr(f) if self._is_measure_name(f.name) else no_nan(c) if is_float else c
             masks.append((f.name, value.isNotNull()))
-        for m in range(0, len(masks), 62):
+        # A mask leads the stack: Spark takes the first cell's type for all, and only a mask surely allows null text.
+        for m in range(0, max(1, len(masks)), 62):
             bits = sum((F.when(p, F.lit(1 << j)).otherwise(F.lit(0)) for j, (_, p) in enumerate(masks[m:m + 62])), F.lit(0))
             none = F.lit(None).cast("string")
-            stacked.append(F.struct(
+            stacked.insert(0, F.struct(
                 F.lit(-1 - m // 62).alias("i"), none.alias("s"), F.lit(False).alias("flaggable"), F.lit(False).alias("measure"),
                 bits.cast("bigint").alias("bits"),
             ))

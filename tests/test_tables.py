@@ -9,6 +9,7 @@ import pytest
 from qcgate.config import DEFAULT as cfg
 from qcgate.operators import rates, reshape, stats
 from qcgate.sources.tables import RESULTS, load_results, table_path
+from qcgate.study import Study
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +148,14 @@ def test_exact_quartiles_never_buffer_a_whole_group(study):
         plan = _plan(df)
         assert "percentile(" not in plan and "percentile_approx" not in plan
         assert "rangepartitioning" in plan.lower()
+
+
+def test_text_columns_that_are_never_null(spark):
+    """Roles are found whether or not Spark knows a text column to hold no nulls."""
+    rows = spark.range(1, 3001).selectExpr(
+        "id AS _row_id", "'yes' AS CONSENT", "concat('S-', id) AS SUBJID", "'Week52' AS VISIT", "'Pass' AS `MRORRES IMVOLQC`",
+        "if(id % 2 = 0, 'ok', null) AS `MRORRES XQC`", "double(id) AS `MRORRES X`",
+    )
+    study = Study(rows, order="_row_id", order_is_data=False)
+    assert study.flags == ["CONSENT", "MRORRES IMVOLQC", "MRORRES XQC"]
+    assert [r["n"] for r in stats.endpoint_stats(study).collect()] == [1500]
