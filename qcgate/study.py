@@ -364,25 +364,21 @@ class Study:
         cols, cfg = self.label_columns, self.config
         if not cols:
             return self.source.sparkSession.createDataFrame([], LABEL_SCHEMA)
-        # Stack raw text first and normalise once after, so generated code stays small.
-        cells = [
-            F.struct(
-                F.lit(c).alias("source_column"), F.lit(self.info[c].position).alias("position"),
-                F.lit(self.info[c].is_text).alias("is_text"), qcol(c).cast("string").alias("raw"),
-            )
-            for c in cols
-        ]
-        stacked = self.cleaned.select(F.inline(F.array(*cells))).where(F.col("raw").isNotNull())
+        # Raw cells are stacked and counted first, so that only distinct spellings are normalised.
+        names = [f"c{i}" for i in range(len(cols))]
+        raw = self.cleaned.select(*[qcol(c).cast("string").alias(n) for c, n in zip(cols, names)])
+        spellings = raw.unpivot([], names, "_name", "raw").where(F.col("raw").isNotNull()).groupBy("_name", "raw").agg(F.count(F.lit(1)).alias("n"))
+        about = [F.struct(F.lit(c), F.lit(self.info[c].position), F.lit(self.info[c].is_text)) for c in cols]
+        facts = F.create_map(*[x for n, a in zip(names, about) for x in (F.lit(n), a)])[F.col("_name")]
+        spellings = spellings.select(facts.alias("_about"), "raw", "n").select("_about.*", "raw", "n").toDF("source_column", "position", "is_text", "raw", "n")
         label = F.when(F.col("is_text"), normalize_flag(F.col("raw"), cfg)).otherwise(strip_ws(F.col("raw")))
-        counts = (
-            stacked.select("source_column", "position", label.alias("label"))
-            .where(F.col("label").isNotNull() & (F.col("label") != ""))
-            .groupBy("source_column", "position", "label")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        counts = spellings.select("source_column", "position", label.alias("label"), "n").groupBy("source_column", "position", "label").agg(F.sum("n").alias("n"))
+        # Empty labels have no rank and lose here. Spark would move a filter on them down to the single cells.
+        named = F.col("label").isNotNull() & (F.col("label") != "")
         top = counts.groupBy("source_column", "position").agg(
-            F.min_by("label", F.struct((-F.col("n")).alias("neg"), F.col("label").alias("v"))).alias("label"), F.max("n").alias("freq")
-        )
+            F.min_by("label", F.when(named, F.struct((-F.col("n")).alias("neg"), F.col("label").alias("v")))).alias("label"),
+            F.max(F.when(named, F.col("n"))).alias("freq"),
+        ).where(F.col("freq").isNotNull())
         latest = top.withColumn("code", H.code_expr(F.col("source_column"), cfg)).groupBy("code").agg(
             F.max_by(F.struct("label", "source_column", "freq"), F.col("position")).alias("w")
         )

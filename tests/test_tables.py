@@ -159,3 +159,15 @@ def test_text_columns_that_are_never_null(spark):
     study = Study(rows, order="_row_id", order_is_data=False)
     assert study.flags == ["CONSENT", "MRORRES IMVOLQC", "MRORRES XQC"]
     assert [r["n"] for r in stats.endpoint_stats(study).collect()] == [1500]
+
+
+def test_labels_are_normalised_once_per_spelling(spark):
+    """Cells are counted as they are; trimming them all takes longer than the analysis itself."""
+    rows = spark.createDataFrame(
+        [(1, " Brain", "x"), (2, "brain ", ""), (3, "Skull", " "), (4, "-", None)], "_row_id long, `MRITEST A` string, `MRITEST B` string"
+    )
+    study = Study(rows, order="_row_id", order_is_data=False)
+    assert study.labels == {"A": ("brain", "MRITEST A", 2), "B": ("x", "MRITEST B", 1)}
+    plan = study.label_table._jdf.queryExecution().optimizedPlan().toString()
+    scan_side = plan[plan.index("Expand"):]
+    assert "trim" in plan and "trim" not in scan_side
