@@ -1,8 +1,7 @@
 """Long form of the measurements: one row per scan and bound measure.
 
-Stacking uses ``inline(array(struct(...)))`` in a single projection, so the wide
-table is scanned once however many measures there are, and the generated rows
-feed the next aggregate without being materialised.
+Stacking uses ``UNPIVOT``, so the wide table is scanned once however many measures
+there are, and the long rows feed the next aggregate without being materialised.
 """
 
 from __future__ import annotations
@@ -57,21 +56,18 @@ def to_long(study: Study, measures: list[str] | None = None, keep: tuple[str, ..
         *[study.recoded_value_expr(b["column_name"]).alias(f"_m{j}") for j, b in enumerate(bound)],
         *[F.col(f"_raw{k}") for k in range(len(keep))],
     )
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(b["column_name"]).alias("measure_column"),
-                F.col(f"_m{j}").alias("value"),
-                F.col(flag_slot[b["qc_column"]]).alias("qc"),
-            )
-            for j, b in enumerate(bound)
-        ]
+    quoted = [b["column_name"].replace("`", "``").replace("{", "{{").replace("}", "}}") for b in bound]
+    pairs = ", ".join(f"(_m{j}, {flag_slot[b['qc_column']]}) AS `{name}`" for j, (b, name) in enumerate(zip(bound, quoted)))
+    stacked = study.source.sparkSession.sql(
+        f"SELECT * FROM {{base}} UNPIVOT INCLUDE NULLS ((value, qc) FOR measure_column IN ({pairs}))", base=base
     )
-    return base.select(
+    return stacked.select(
         F.col("_o").alias(study.order),
         F.col("_s").alias(subj or "subjid"),
         F.col("_v").alias(v),
-        F.inline(items),
+        "measure_column",
+        "value",
+        "qc",
         F.col("_g").alias("gate"),
         *[F.col(f"_raw{k}").alias(c) for k, c in enumerate(keep)],
     )

@@ -171,3 +171,9 @@ def test_labels_are_normalised_once_per_spelling(spark):
     plan = study.label_table._jdf.queryExecution().optimizedPlan().toString()
     scan_side = plan[plan.index("Expand"):]
     assert "trim" in plan and "trim" not in scan_side
+
+
+def test_long_table_is_stacked_without_a_generator(study):
+    """Code generated for an array of all measures grows past what the JVM compiles and then runs many times slower."""
+    plan = reshape.to_long(study)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" in plan and "Generate" not in plan
