@@ -1,6 +1,7 @@
 """Queries over the shared export tables, checked against brute force in pandas and against plans."""
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -177,3 +178,21 @@ def test_long_table_is_stacked_without_a_generator(study):
     """Code generated for an array of all measures grows past what the JVM compiles and then runs many times slower."""
     plan = reshape.to_long(study)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" in plan and "Generate" not in plan
+
+
+def test_statistics_stay_small_enough_to_compile(study):
+    """The JVM only interprets methods of more than 8000 bytes, which is many times slower."""
+    grouped = stats.group_stats(stats.gated_long(study), study.visit_name)
+    sizes = _method_sizes(grouped)
+    assert sizes and max(sizes) < 8000
+
+
+def _method_sizes(df):
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
