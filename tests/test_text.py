@@ -35,6 +35,14 @@ def test_normalize_visit(spark):
     assert got == [w for _, w in VISITS]
 
 
+def test_tidy_visits_skip_the_cleaning(spark):
+    """Labels that normalising would leave alone are taken as they are; near misses are still cleaned."""
+    labels = [("Week52", "Week52"), ("Week52\n", "Week52"), ("A1b", "A1B"), ("V 2 3", "V 2 3"), ("Week 52 ", "Week 52"), ("\u00c9t\u00c9", "\u00c9t\u00e9")]
+    assert _one(spark, normalize_visit, [v for v, _ in labels]) == [w for _, w in labels]
+    plan = spark.createDataFrame([("x",)], "x string").select(normalize_visit(F.col("x")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN RLIKE") < plan.index("regexp_replace")
+
+
 FLAGS = [
     (" OK ", "pass"), ("PASSED", "pass"), ("Y", "pass"), ("1", "pass"), ("true", "pass"), ("yes", "pass"),
     ("0", "fail"), ("Failed", "fail"), ("N", "fail"), ("no", "fail"), ("false", "fail"),
