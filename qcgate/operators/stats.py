@@ -143,16 +143,20 @@ def complete_grid(grid: DataFrame, group: DataFrame, visit: str) -> DataFrame:
     )
 
 
-def endpoint_stats(study: Study) -> DataFrame:
-    """Per bound measure and every visit of the visit order (complete grid), unrounded."""
+def endpoint_stats(study: Study, groups: DataFrame | None = None) -> DataFrame:
+    """Per bound measure and every visit of the visit order (complete grid), unrounded.
+
+    Here and below, ``groups`` are the ``group_stats`` of the gated values, where they are known already.
+    """
     v = study.visit_name
-    return complete_grid(endpoint_grid(study), group_stats(gated_long(study), v), v)
+    groups = group_stats(gated_long(study), v) if groups is None else groups
+    return complete_grid(endpoint_grid(study), groups, v)
 
 
-def endpoint_report(study: Study) -> DataFrame:
+def endpoint_report(study: Study, groups: DataFrame | None = None) -> DataFrame:
     """Labelled endpoint statistics rounded to three decimals (half to even)."""
     v = study.visit_name
-    return endpoint_stats(study).select(
+    return endpoint_stats(study, groups).select(
         "measure_column",
         F.col("label").alias("Measure"),
         v,
@@ -183,14 +187,16 @@ def endpoint_wide(study: Study, report: DataFrame | None = None) -> DataFrame:
     return wide.orderBy(positions[F.col("measure_column")]).select(*out)
 
 
-def sigma_limits(study: Study, k: float | None = None, long_pass: DataFrame | None = None) -> DataFrame:
+def sigma_limits(
+    study: Study, k: float | None = None, long_pass: DataFrame | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """Mean -/+ k sample SDs per group with a gated row; null limits when SD is 0 or undefined."""
     k = study.config.sigma if k is None else k
     v = study.visit_name
-    long_pass = gated_long(study) if long_pass is None else long_pass
-    stats = group_stats(long_pass, v)
+    if groups is None:
+        groups = group_stats(gated_long(study) if long_pass is None else long_pass, v)
     ok = F.col("sd").isNotNull() & (F.col("sd") > 0) & (F.col("sd") < F.lit(INF))
-    return stats.select(
+    return groups.select(
         "measure_column", v, "mean", "sd", "n",
         F.when(ok, F.col("mean") - F.lit(k) * F.col("sd")).alias("lower"),
         F.when(ok, F.col("mean") + F.lit(k) * F.col("sd")).alias("upper"),
@@ -208,9 +214,17 @@ def outside_limits(value: Column) -> Column:
     return (value < F.col("lower")) | (value > F.col("upper"))
 
 
-def outlier_summary(study: Study, k: float | None = None) -> DataFrame:
-    """Per gated group: rounded mean, SD and limits, N, and values strictly outside the limits."""
-    return outlier_summary_of(study, gated_long(study), k)
+def outlier_summary(
+    study: Study, k: float | None = None, groups: DataFrame | None = None, details: DataFrame | None = None
+) -> DataFrame:
+    """Per gated group: rounded mean, SD and limits, N, and values strictly outside the limits.
+
+    With ``groups`` and the ``outlier_details`` of the same limits, the values aren't read again.
+    """
+    if groups is None or details is None:
+        return outlier_summary_of(study, gated_long(study), k)
+    counts = details.groupBy("measure_column", study.visit_name).agg(F.count(F.lit(1)).alias("Outlier_Count"))
+    return _summary(study, sigma_limits(study, k, groups=groups), counts)
 
 
 def outlier_summary_of(study: Study, long_pass: DataFrame, k: float | None = None) -> DataFrame:
@@ -223,6 +237,11 @@ def outlier_summary_of(study: Study, long_pass: DataFrame, k: float | None = Non
         .groupBy("measure_column", v)
         .agg(F.count_if(outside_limits(F.col("value"))).alias("Outlier_Count"))
     )
+    return _summary(study, limits, counts)
+
+
+def _summary(study: Study, limits: DataFrame, counts: DataFrame) -> DataFrame:
+    v = study.visit_name
     out = limits.join(counts, ["measure_column", v], "left")
     return out.select(
         v,
@@ -237,12 +256,12 @@ def outlier_summary_of(study: Study, long_pass: DataFrame, k: float | None = Non
     )
 
 
-def outlier_details(study: Study, k: float | None = None) -> DataFrame:
+def outlier_details(study: Study, k: float | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Subject-level rows for every gated value strictly outside its group's limits."""
     v = study.visit_name
     subj = study.require_subject()
     long_pass = gated_long(study)
-    limits = sigma_limits(study, k, long_pass).where(F.col("lower").isNotNull())
+    limits = sigma_limits(study, k, long_pass, groups).where(F.col("lower").isNotNull())
     hits = long_pass.join(_limits_for_join(study, limits), ["measure_column", v]).where(
         outside_limits(F.col("value"))
     )

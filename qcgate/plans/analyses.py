@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from qcgate.operators import distribution, explore, rates, stats
-from qcgate.sources.reports import read_report, write_report
+from qcgate.sources.reports import new_run_dir, read_report, write_report
 from qcgate.study import Study
 
 PASS_RATE_SHEET = "QC_PassRate"
@@ -21,6 +21,7 @@ ENDPOINT_SHEET = "MRORRES_Stats_QC_Pass"
 OUTLIER_SUMMARY_SHEET = "Outlier_Summary_Stats"
 OUTLIER_DETAILS_SHEET = "Outlier_Details"
 ENDPOINT_TABLE = "endpoint_report"
+GROUPS_TABLE = "group_stats"
 POINTS_TABLE = "distribution_points"
 RANGES_TABLE = "measure_ranges"
 
@@ -73,17 +74,31 @@ def endpoint_statistics_analysis(study: Study, out_dir: str | None = None) -> Da
     return report
 
 
+def _stored_groups(study: Study) -> DataFrame:
+    """Statistics per measure and visit, worked out once for all reports that start from them."""
+    spark = study.source.sparkSession
+    out = new_run_dir(spark, "groups")
+    write_report(stats.group_stats(stats.gated_long(study), study.visit_name), out, GROUPS_TABLE)
+    return read_report(spark, out, GROUPS_TABLE)
+
+
+def _write_outliers(study: Study, groups: DataFrame, out_dir: str) -> dict[str, int]:
+    """Write details and summary; the summary counts the rows of the written details. Rows per report."""
+    details = write_report(stats.outlier_details(study, groups=groups).drop(study.order), out_dir, OUTLIER_DETAILS_SHEET)
+    found = read_report(groups.sparkSession, out_dir, OUTLIER_DETAILS_SHEET)
+    summary = write_report(stats.outlier_summary(study, groups=groups, details=found), out_dir, OUTLIER_SUMMARY_SHEET)
+    return {OUTLIER_SUMMARY_SHEET: summary, OUTLIER_DETAILS_SHEET: details}
+
+
 def outlier_analysis(study: Study, out_dir: str | None = None) -> DataFrame:
     """Three-SD outliers among gated values: summary returned, summary and details written."""
     study.require_visit()
     study.require_subject()
     study.require_gate_flag()
-    summary = stats.outlier_summary(study)
-    if out_dir:
-        write_report(summary, out_dir, OUTLIER_SUMMARY_SHEET)
-        write_report(stats.outlier_details(study).drop(study.order), out_dir, OUTLIER_DETAILS_SHEET)
-        summary = read_report(summary.sparkSession, out_dir, OUTLIER_SUMMARY_SHEET)
-    return summary
+    if not out_dir:
+        return stats.outlier_summary(study)
+    _write_outliers(study, _stored_groups(study), out_dir)
+    return read_report(study.source.sparkSession, out_dir, OUTLIER_SUMMARY_SHEET)
 
 
 def distribution_analysis(

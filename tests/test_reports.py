@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fixtures import f1
+from qcgate.operators import stats
 from qcgate.plans import analyses
 from qcgate.study import Study
 
@@ -43,3 +44,28 @@ def test_explore_views_are_written(spark):
     assert len(views.preview) == 5 and views.match_count == 2
     assert spark.read.parquet(f"{out}/distinct_values").count() == 7
     assert views.summary.count() == 2
+
+
+def _counting(monkeypatch, module, name):
+    """Count the calls of a function that reads all values of a study."""
+    calls, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a, **k: calls.append(name) or real(*a, **k))
+    return calls
+
+
+def _outlying(spark):
+    """A made-up table with one value far outside the limits of its group."""
+    rows = spark.range(1, 41).selectExpr(
+        "id AS _row_id", "concat('S-', id) AS SUBJID", "if(id % 2 = 0, 'Week52', 'Screening') AS VISIT", "'Pass' AS `MRORRES IMVOLQC`",
+        "'ok' AS `MRORRES XQC`", "if(id = 40, 9000, double(id)) AS `MRORRES X`",
+    )
+    return Study(rows, order="_row_id", order_is_data=False)
+
+
+def test_outlier_job_reads_values_once_for_limits_and_once_for_details(spark, monkeypatch):
+    study = _outlying(spark)
+    want = sorted(map(tuple, stats.outlier_summary(study).collect()))
+    calls = _counting(monkeypatch, stats, "gated_long")
+    got = analyses.outlier_analysis(study, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert sorted(map(tuple, got.collect())) == want and [r[-1] for r in want] == [0, 1]
+    assert len(calls) == 2
