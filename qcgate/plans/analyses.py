@@ -122,14 +122,12 @@ def distribution_analysis(
 
 def write_reports(study: Study, out_dir: str) -> DataFrame:
     """Write the four named reports (empty ones with their full schema); one row per report."""
-    tables = [
-        (PASS_RATE_SHEET, rates.pass_rate_report(study)),
-        (ENDPOINT_SHEET, stats.endpoint_wide(study)),
-        (OUTLIER_SUMMARY_SHEET, stats.outlier_summary(study)),
-        (OUTLIER_DETAILS_SHEET, stats.outlier_details(study).drop(study.order)),
-    ]
-    counts = [(name, write_report(df, out_dir, name)) for name, df in tables]
+    counts = {PASS_RATE_SHEET: write_report(rates.pass_rate_report(study), out_dir, PASS_RATE_SHEET)}
+    groups = _stored_groups(study)
+    wide = stats.endpoint_wide(study, stats.endpoint_report(study, groups))
+    counts[ENDPOINT_SHEET] = write_report(wide, out_dir, ENDPOINT_SHEET)
+    counts |= _write_outliers(study, groups, out_dir)
     spark = study.source.sparkSession
-    return spark.createDataFrame(counts, "report string, row_count bigint").select(
+    return spark.createDataFrame(list(counts.items()), "report string, row_count bigint").select(
         "report", F.col("row_count").cast("bigint")
     )

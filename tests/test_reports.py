@@ -69,3 +69,12 @@ def test_outlier_job_reads_values_once_for_limits_and_once_for_details(spark, mo
     got = analyses.outlier_analysis(study, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert sorted(map(tuple, got.collect())) == want and [r[-1] for r in want] == [0, 1]
     assert len(calls) == 2
+
+
+def test_reports_share_the_group_statistics(spark, monkeypatch):
+    study, out = _outlying(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wide = stats.endpoint_wide(study).collect()
+    calls = _counting(monkeypatch, stats, "gated_long")
+    analyses.write_reports(study, out)
+    assert spark.read.parquet(f"{out}/{analyses.ENDPOINT_SHEET}").collect() == wide
+    assert len(calls) == 2
