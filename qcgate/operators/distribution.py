@@ -20,9 +20,14 @@ from qcgate.study import Study
 BOX_QUANTILES = ([0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
-def _selected(study: Study, visits: list[str] | None, measures: list[str] | None) -> tuple[DataFrame, list[str]]:
+def _selected(
+    study: Study, visits: list[str] | None, measures: list[str] | None, points: DataFrame | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Values of the selected measures and visits, from the stored ``distribution_points`` of that selection if given."""
     v = study.require_visit()
     visits = list(visits or study.distribution_visits)
+    if points is not None:
+        return points.select(study.order, "measure_column", v, "value"), visits
     return long_qc_pass(study, to_long(study, measures)).where(F.col(v).isin(*visits)), visits
 
 
@@ -50,7 +55,11 @@ def _group_count(study: Study) -> int:
 
 
 def box_stats(
-    study: Study, visits: list[str] | None = None, approx: bool = False, measures: list[str] | None = None
+    study: Study,
+    visits: list[str] | None = None,
+    approx: bool = False,
+    measures: list[str] | None = None,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """N, quartiles, whiskers, min and max of QC-passing values per measure and visit.
 
@@ -58,7 +67,7 @@ def box_stats(
     inside it. Groups without values are absent.
     """
     v = study.require_visit()
-    values, visits = _selected(study, visits, measures)
+    values, visits = _selected(study, visits, measures, points)
     keys = ["measure_column", v]
     probs, names = BOX_QUANTILES
     if approx:
@@ -108,11 +117,13 @@ def available_measures(study: Study) -> DataFrame:
     )
 
 
-def measure_ranges(study: Study, visits: list[str] | None = None, measures: list[str] | None = None) -> DataFrame:
+def measure_ranges(
+    study: Study, visits: list[str] | None = None, measures: list[str] | None = None, points: DataFrame | None = None
+) -> DataFrame:
     """Per measure over the selected visits: value range, plot span, title and unit label."""
     cfg = study.config
     v = study.require_visit()
-    values, visits = _selected(study, visits, measures)
+    values, visits = _selected(study, visits, measures, points)
     labels = lookup_map([(b["column_name"], study.label_of(b["column_name"])) for b in study.bound])
     agg = values.groupBy("measure_column").agg(
         F.min("value").alias("y_min"),

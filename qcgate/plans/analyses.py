@@ -113,11 +113,13 @@ def distribution_analysis(
     ``visits`` (in the order of the boxes) and ``measures`` replace the defaults.
     """
     study.require_visit()
-    boxes = distribution.box_stats(study, visits, approx, measures)
+    points = None
     if out_dir:
+        # The written dots hold every selected value, so ranges and boxes start from them.
         write_report(distribution.distribution_points(study, visits, measures), out_dir, POINTS_TABLE)
-        write_report(distribution.measure_ranges(study, visits, measures), out_dir, RANGES_TABLE)
-    return boxes
+        points = read_report(study.source.sparkSession, out_dir, POINTS_TABLE)
+        write_report(distribution.measure_ranges(study, visits, measures, points), out_dir, RANGES_TABLE)
+    return distribution.box_stats(study, visits, approx, measures, points)
 
 
 def write_reports(study: Study, out_dir: str) -> DataFrame:

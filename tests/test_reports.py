@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fixtures import f1
-from qcgate.operators import stats
+from qcgate.operators import distribution, stats
 from qcgate.plans import analyses
 from qcgate.study import Study
 
@@ -78,3 +78,16 @@ def test_reports_share_the_group_statistics(spark, monkeypatch):
     analyses.write_reports(study, out)
     assert spark.read.parquet(f"{out}/{analyses.ENDPOINT_SHEET}").collect() == wide
     assert len(calls) == 2
+
+
+def test_distribution_job_stacks_the_values_once(spark, monkeypatch):
+    study = _outlying(spark)
+    for visits in (None, ["Week52", "Screening"]):
+        want = sorted(map(tuple, distribution.box_stats(study, visits).collect()))
+        ranges = distribution.measure_ranges(study, visits).collect()
+        with monkeypatch.context() as patch:
+            calls = _counting(patch, distribution, "to_long")
+            out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            assert sorted(map(tuple, analyses.distribution_analysis(study, out, visits=visits).collect())) == want
+            assert spark.read.parquet(f"{out}/{analyses.RANGES_TABLE}").collect() == ranges
+            assert len(calls) == 1
