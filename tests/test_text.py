@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from qcgate.functions import headers as H
-from qcgate.functions.text import normalize_flag, normalize_visit, parse_number, round_half_even, title_case
+from qcgate.functions.text import normalize_flag, normalize_visit, parse_number, round_half_even, strip_ws, title_case
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -97,3 +97,22 @@ def test_binding_rules():
     assert H.stem_matches("HLH", "HLRHV")
     assert H.stem_matches("", "ANY")
     assert not H.stem_matches("PTIV", "SNRIDX")
+
+
+def test_plain_visits_are_not_taken_apart(spark):
+    """Plain words in any case take the short way, all others the long one, with equal results."""
+    labels = [
+        (" SCREENING　", "Screening"), ("week 52\n", "Week 52"), ("eARLY term 2", "Early Term 2"), ("52week", "52Week"),
+        ("a  b", "A B"), ("\x1cweek52\x1f", "Week52"), (" étÉ ", "Été"), ("", ""), ("  ", ""),
+    ]
+    assert _one(spark, normalize_visit, [v for v, _ in labels]) == [w for _, w in labels]
+    plan = spark.createDataFrame([("x",)], "x string").select(normalize_visit(F.col("x")))._jdf.queryExecution().toString()
+    assert "initcap" in plan
+
+
+def test_white_space_is_stripped_at_either_end(spark):
+    """Cells with visible characters at both ends are left alone, without a search for white space."""
+    cells = ["a", " a", "a ", "　a b\x85", "", " ", "\t\n", "é", "é ", "aé", "!~", "\x7f", None]
+    assert _one(spark, strip_ws, cells) == ["a", "a", "a", "a b", "", "", "", "é", "é", "aé", "!~", "\x7f", None]
+    plan = spark.createDataFrame([("x",)], "x string").select(strip_ws(F.col("x")))._jdf.queryExecution().toString()
+    assert "CASE WHEN" in plan
