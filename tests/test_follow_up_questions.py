@@ -226,3 +226,9 @@ def test_pooled_uploads_add_up(spark, data_root):
     left_out = {r["upload_id"]: set(r["failed_checks"]) for r in U.uploads_left_out(uploads).collect()}
     assert left_out == {u: c for u, c in checks.items() if c & {"visit_present", "gate_pass_fail"}}
     assert left_out and not left_out.keys() & {x["upload_id"] for own in single.values() for x in own}
+
+
+def test_only_the_ends_of_large_groups_are_clipped_value_by_value(spark):
+    bins = [("large", b, n, float(b)) for b, n in enumerate([100, 800, 1000, 60, 40])] + [("small", b, 10, float(b)) for b in range(9)]
+    core = clipping._core_bins(spark.createDataFrame(bins, "g string, bin int, n long, min double"), ["g"])
+    assert sorted(map(tuple, core.collect())) == [("large", 800, 1.0), ("large", 1000, 2.0)]
